@@ -155,3 +155,54 @@ def soc_clean_frames(
     """
     survivors = stale_survivors(at_rest(frames), colocate=colocate).drop("frames")
     return extremes_within(shape_ok(survivors, min_cells, min_probes), 0.5, 4.95)
+
+
+def frame_quality_report(vehicle_frames: DataFrame) -> DataFrame:
+    """Per ``pt``: frames and how many fail each data-quality check.
+
+    Every check looks at every stored row independently (repeats included),
+    so one frame may count under several checks.
+    """
+    ts = parse_wall_clock(F.col("sending_time"))
+    vol, temp = F.col("vol_units"), F.col("temp_units")
+    bad_time = ts.isNull() | (F.date_format(ts, "yyyyMMdd") != F.col("pt"))
+    dead = F.coalesce(F.col("vehicle_total_voltage") == 0, F.lit(True))
+    cell_shape = ~F.coalesce(
+        (F.size(vol) == F.col("batt_total_cells")) & ~A.has_null(vol), F.lit(False)
+    )
+    probe_shape = ~F.coalesce(F.size(temp) == F.col("total_pb_probes"), F.lit(False))
+    cells_equal = F.coalesce(F.array_min(vol) == F.array_max(vol), F.lit(False))
+    probe_range = F.coalesce(F.exists(temp, lambda x: (x < 1) | (x > 125)), F.lit(False))
+    probes_equal = ~A.tail_varies(temp)
+    extreme = ~F.coalesce(
+        (F.col("extreme_max_vofcells") <= 4.95) & (F.col("extreme_min_vofcells") >= 0.5), F.lit(False)
+    )
+
+    def n(cond):
+        return F.count(F.when(cond, 1))
+
+    return vehicle_frames.groupBy("pt").agg(
+        F.count(F.lit(1)).alias("frames"),
+        n(bad_time).alias("bad_time"),
+        n(dead).alias("dead_pack"),
+        n(cell_shape).alias("cell_shape"),
+        n(probe_shape).alias("probe_shape"),
+        n(cells_equal).alias("cells_equal"),
+        n(probe_range).alias("probe_range"),
+        n(probes_equal).alias("probes_equal"),
+        n(extreme).alias("extreme_range"),
+        (F.count(F.lit(1)) - F.count_distinct("rowkey")).alias("repeats"),
+    )
+
+
+def daily_reporting_vehicles(vehicle_frames: DataFrame) -> DataFrame:
+    """Per ``pt``: stored frames and distinct reporting vehicles.
+
+    The distinct count is exact: Spark plans it as a two-phase aggregate whose
+    shuffle carries at most one row per (pt, vin) per task.  A HyperLogLog
+    sketch (``approx_count_distinct``) would be smaller still but is not exact
+    for small fleets, which this report must be.
+    """
+    return vehicle_frames.groupBy("pt").agg(
+        F.count(F.lit(1)).alias("frames"), F.count_distinct("vin").alias("vehicles")
+    )

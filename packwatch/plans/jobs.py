@@ -44,3 +44,34 @@ def write_temp_daily(daily: DataFrame, path: str, days=None) -> None:
 
 def read_temp_daily(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_partitioned(spark, path, TEMP_DAILY)
+
+
+ALERTS = T.StructType(
+    [
+        T.StructField("vin", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("fault", T.StringType()),
+        T.StructField("frames", T.LongType()),
+        T.StructField("share", T.DoubleType()),
+        T.StructField("mileage_km", T.DoubleType()),
+        T.StructField("warn_level", T.IntegerType()),
+        T.StructField("warn_kind", T.IntegerType()),
+        T.StructField("abnormal_units", T.StringType()),
+        T.StructField("pt", T.StringType()),
+    ]
+)
+
+
+def append_alerts(alerts: DataFrame, path: str) -> None:
+    """Append pack alerts to the alert table's day partitions (``pt``).  A
+    rerun of a day appends its alerts again, as the daily job always did."""
+    (
+        sinks.with_schema(alerts, ALERTS)
+        .write.mode("append")
+        .partitionBy("pt")
+        .parquet(path)
+    )
+
+
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return sinks.read_partitioned(spark, path, ALERTS)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packwatch.functions.curves import curve_table
+from packwatch.operators import current as Cu
 from packwatch.operators import frames as Fr
+from packwatch.operators import voltage as Vo
 from packwatch.operators import segments as Sg
 from packwatch.operators import soc as So
 from packwatch.operators import temperature as Te
@@ -88,3 +90,67 @@ def temp_daily_features(spark: SparkSession, root: str) -> DataFrame:
     path = sinks.run_folder(spark, "temp_daily_features")
     jobs.write_temp_daily(daily, path)
     return jobs.read_temp_daily(spark, path).drop("pt")
+
+
+def _soc_clean(spark: SparkSession, root: str) -> DataFrame:
+    return Fr.soc_clean_frames(_frames(spark, root))
+
+
+def _distinct_frames(spark: SparkSession, root: str) -> DataFrame:
+    return Fr.distinct_rowkeys(_frames(spark, root))
+
+
+def _pack_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return Vo.pack_voltage_alerts(_soc_clean(spark, root))
+
+
+PACK_ALERT_COLUMNS = [
+    "vin", "day", "fault", "frames", "share", "mileage_km", "warn_level", "warn_kind",
+    "abnormal_units",
+]
+
+
+def pack_voltage_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Pack alerts appended to the alert table's day partitions, read back."""
+    from packwatch.plans import jobs
+
+    path = sinks.run_folder(spark, "pack_voltage_alerts")
+    jobs.append_alerts(_pack_alerts(spark, root), path)
+    return jobs.read_alerts(spark, path).select(*PACK_ALERT_COLUMNS)
+
+
+def alert_location(spark: SparkSession, root: str) -> DataFrame:
+    located = Vo.alert_location(_pack_alerts(spark, root), read_table(spark, root, "vehicle_locations"))
+    return located.select("vin", "day", "fault", "warn_location")
+
+
+def voltage_flag_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return Vo.voltage_flag_distribution(_soc_clean(spark, root))
+
+
+def frame_cell_deviation(spark: SparkSession, root: str) -> DataFrame:
+    return Vo.frame_cell_deviation(_soc_clean(spark, root))
+
+
+def chemistry_voltage_check(spark: SparkSession, root: str) -> DataFrame:
+    return Vo.chemistry_voltage_check(_distinct_frames(spark, root), read_table(spark, root, "model_rules"))
+
+
+def lfp_band_check(spark: SparkSession, root: str) -> DataFrame:
+    return Vo.lfp_band_check(_distinct_frames(spark, root), read_table(spark, root, "model_rules"))
+
+
+def current_bucket_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return Cu.current_bucket_histogram(_distinct_frames(spark, root))
+
+
+def charge_throughput(spark: SparkSession, root: str) -> DataFrame:
+    return Cu.charge_throughput(_distinct_frames(spark, root), read_table(spark, root, "model_rules"))
+
+
+def frame_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return Fr.frame_quality_report(read_table(spark, root, "vehicle_frames"))
+
+
+def approx_daily_reporting_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    return Fr.daily_reporting_vehicles(read_table(spark, root, "vehicle_frames"))
