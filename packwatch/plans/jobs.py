@@ -75,3 +75,23 @@ def append_alerts(alerts: DataFrame, path: str) -> None:
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_partitioned(spark, path, ALERTS)
+
+
+CANDIDATES = T.StructType(
+    [f for f in SOC_HISTORY.fields if f.name != "pt"]
+    + [T.StructField("maxDiff", T.DoubleType()), T.StructField("pt", T.StringType())]
+)
+
+
+def write_candidates(candidates: DataFrame, path: str, as_of: str) -> None:
+    """Overwrite the candidate partition ``pt = as_of``; an empty screen still
+    clears that partition."""
+    from pyspark.sql import functions as F
+
+    day = as_of.replace("-", "")
+    rows = sinks.with_schema(candidates.withColumn("pt", F.lit(day)), CANDIDATES)
+    sinks.overwrite_partition(rows, path, "pt", day)
+
+
+def read_candidates(spark: SparkSession, path: str) -> DataFrame:
+    return sinks.read_partitioned(spark, path, CANDIDATES)

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from packwatch.functions.curves import curve_table
 from packwatch.operators import current as Cu
 from packwatch.operators import frames as Fr
+from packwatch.operators import onset as On
+from packwatch.operators import rules as Ru
+from packwatch.operators import screening as Sc
+from packwatch.operators import series as Se
 from packwatch.operators import voltage as Vo
 from packwatch.operators import segments as Sg
 from packwatch.operators import soc as So
 from packwatch.operators import temperature as Te
 from packwatch.sources import sinks
-from packwatch.sources.tables import read_table
+from packwatch.sources.tables import latest_snapshot, read_table
 
 AS_OF = "2026-04-01"
 
@@ -154,3 +158,148 @@ def frame_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_reporting_vehicles(spark: SparkSession, root: str) -> DataFrame:
     return Fr.daily_reporting_vehicles(read_table(spark, root, "vehicle_frames"))
+
+
+# ---------------------------------------------------------------- SOC history
+
+
+def _candidates(spark: SparkSession, root: str) -> DataFrame:
+    return Sc.soc_candidate_screen(read_table(spark, root, "soc_history"), AS_OF)
+
+
+def soc_candidate_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Screened candidates written to the candidate partition pt = as-of day."""
+    from packwatch.plans import jobs
+
+    path = sinks.run_folder(spark, "soc_candidates")
+    jobs.write_candidates(_candidates(spark, root), path, AS_OF)
+    return jobs.read_candidates(spark, path).drop("pt")
+
+
+def vehicle_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    return Sc.vehicle_enrichment(_candidates(spark, root), read_table(spark, root, "vehicle_info"))
+
+
+def _series(spark: SparkSession, root: str) -> DataFrame:
+    return Se.soc_cell_series(_candidates(spark, root))
+
+
+def soc_cell_series(spark: SparkSession, root: str) -> DataFrame:
+    return _series(spark, root)
+
+
+def _suspects(series: DataFrame) -> DataFrame:
+    return Se.suspect_cells(series, AS_OF)
+
+
+def suspect_cells(spark: SparkSession, root: str) -> DataFrame:
+    return _suspects(_series(spark, root))
+
+
+def _suspect_series(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-history series of suspect cells, materialised once: every history
+    rule reads it, so the screening is not recomputed per rule."""
+    series = _series(spark, root).checkpoint()
+    return Se.suspect_series(series, _suspects(series))
+
+
+def cell_history_summary(spark: SparkSession, root: str) -> DataFrame:
+    return Se.cell_history_summary(_suspect_series(spark, root), AS_OF)
+
+
+def _context(spark: SparkSession, root: str) -> DataFrame:
+    return Se.gap_context(Se.daily_points(_suspect_series(spark, root)))
+
+
+def gap_context(spark: SparkSession, root: str) -> DataFrame:
+    return _context(spark, root).select(
+        "vin", "cell", "date", "x", "value", "gap_days", "mean_before", "mean_after",
+        "slope_before", "n_before",
+    )
+
+
+def _compressed(spark: SparkSession, root: str) -> DataFrame:
+    return Se.compressed_day_axis(_context(spark, root))
+
+
+def compressed_day_axis(spark: SparkSession, root: str) -> DataFrame:
+    return _compressed(spark, root).select("vin", "cell", "date", "x_c")
+
+
+def staggered_bucket_slopes(spark: SparkSession, root: str) -> DataFrame:
+    return On.staggered_bucket_slopes(_compressed(spark, root))
+
+
+def onset_bucket_choice(spark: SparkSession, root: str) -> DataFrame:
+    return On.onset_bucket_choice(On.staggered_bucket_slopes(_compressed(spark, root)))
+
+
+def flat_prefix_point(spark: SparkSession, root: str) -> DataFrame:
+    comp = _compressed(spark, root).checkpoint()
+    return On.flat_prefix_point(comp, On.onset_bucket_choice(On.staggered_bucket_slopes(comp)))
+
+
+def gap_onset(spark: SparkSession, root: str) -> DataFrame:
+    return On.gap_onset(_context(spark, root))
+
+
+def _onset(spark: SparkSession, root: str) -> DataFrame:
+    return On.degradation_onset(_compressed(spark, root).checkpoint())
+
+
+def degradation_onset(spark: SparkSession, root: str) -> DataFrame:
+    return _onset(spark, root)
+
+
+def level_rules(spark: SparkSession, root: str) -> DataFrame:
+    summary = Se.cell_history_summary(_suspect_series(spark, root), AS_OF)
+    return Ru.level_rules(summary, _onset(spark, root))
+
+
+def rate_rule(spark: SparkSession, root: str) -> DataFrame:
+    return Ru.rate_rule(_suspect_series(spark, root), _onset(spark, root))
+
+
+def rise_within_distance(spark: SparkSession, root: str) -> DataFrame:
+    return Ru.rise_within_distance(_suspect_series(spark, root))
+
+
+def recovery_drop(spark: SparkSession, root: str) -> DataFrame:
+    return Ru.recovery_drop(_suspect_series(spark, root), AS_OF)
+
+
+def first_crossing(spark: SparkSession, root: str) -> DataFrame:
+    return Ru.first_crossing(_suspect_series(spark, root))
+
+
+def _smoothed(spark: SparkSession, root: str) -> DataFrame:
+    return Se.smoothed_series(Se.daily_points(_suspect_series(spark, root)))
+
+
+def smoothed_cell_series(spark: SparkSession, root: str) -> DataFrame:
+    return _smoothed(spark, root).select("vin", "cell", "date", "x", "value", "smooth")
+
+
+def soc_forecast_crossing(spark: SparkSession, root: str) -> DataFrame:
+    return Ru.soc_forecast_crossing(_smoothed(spark, root), AS_OF)
+
+
+def soc_severity(spark: SparkSession, root: str) -> DataFrame:
+    series = _series(spark, root).checkpoint()
+    suspects = _suspects(series)
+    sus = Se.suspect_series(series, suspects)
+    return Ru.soc_severity(
+        suspects,
+        Ru.recovery_drop(sus, AS_OF),
+        Se.cell_history_summary(sus, AS_OF),
+        Ru.first_crossing(sus),
+        Ru.soc_forecast_crossing(Se.smoothed_series(Se.daily_points(sus)), AS_OF),
+    )
+
+
+def latest_vehicle_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return latest_snapshot(read_table(spark, root, "vehicle_info"))
+
+
+def pack_spec_parse(spark: SparkSession, root: str) -> DataFrame:
+    return Sc.pack_spec_parse(latest_vehicle_snapshot(spark, root))
