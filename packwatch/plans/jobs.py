@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from packwatch.sources import sinks
-from packwatch.sources.schemas import SOC_HISTORY
+from packwatch.sources.schemas import PROBE_COLUMNS, SOC_HISTORY
 
 TEMP_DAILY = T.StructType(
     [
@@ -95,3 +95,73 @@ def write_candidates(candidates: DataFrame, path: str, as_of: str) -> None:
 
 def read_candidates(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_partitioned(spark, path, CANDIDATES)
+
+
+TEMP_CANDIDATES = T.StructType(
+    [
+        T.StructField("vin", T.StringType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("startMileage", T.DoubleType()),
+        T.StructField("endMileage", T.DoubleType()),
+        T.StructField("num", T.LongType()),
+    ]
+    + [T.StructField(c, T.DoubleType()) for c in PROBE_COLUMNS]
+    + [T.StructField("maxDiff", T.DoubleType()), T.StructField("pt", T.StringType())]
+)
+
+
+def write_temp_candidates(candidates: DataFrame, path: str, as_of: str) -> None:
+    """Overwrite the temperature candidate partition ``pt = as_of``."""
+    from pyspark.sql import functions as F
+
+    day = as_of.replace("-", "")
+    rows = sinks.with_schema(candidates.withColumn("pt", F.lit(day)), TEMP_CANDIDATES)
+    sinks.overwrite_partition(rows, path, "pt", day)
+
+
+def read_temp_candidates(spark: SparkSession, path: str) -> DataFrame:
+    return sinks.read_partitioned(spark, path, TEMP_CANDIDATES)
+
+
+TEMP_ALERTS = T.StructType(
+    [
+        T.StructField("vin", T.StringType()),
+        T.StructField("endTemp", T.DoubleType()),
+        T.StructField("date30", T.DateType()),
+        T.StructField("abnormal_units", T.StringType()),
+        T.StructField("warn_level", T.IntegerType()),
+        T.StructField("warn_kind", T.IntegerType()),
+        T.StructField("car_type", T.StringType()),
+        T.StructField("declare_type", T.StringType()),
+        T.StructField("pkg_type", T.StringType()),
+        T.StructField("suggestion", T.StringType()),
+        T.StructField("pt", T.StringType()),
+    ]
+)
+
+
+def write_temp_alerts(alerts: DataFrame, path: str, warn_date: str) -> None:
+    """Overwrite the alert partition ``pt = warn_date`` (also when empty)."""
+    from pyspark.sql import functions as F
+
+    day = warn_date.replace("-", "")
+    rows = sinks.with_schema(alerts.withColumn("pt", F.lit(day)), TEMP_ALERTS)
+    sinks.overwrite_partition(rows, path, "pt", day)
+
+
+def read_temp_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return sinks.read_partitioned(spark, path, TEMP_ALERTS)
+
+
+def retain_latest_partitions(spark: SparkSession, history: DataFrame, path: str, keep_latest: int) -> DataFrame:
+    """Copy ``history`` into a table partitioned by ``pt`` at ``path`` (made by
+    this run), delete the partitions beyond the ``keep_latest`` newest and
+    return the retention report."""
+    from packwatch.operators.fleet import partition_retention
+
+    sinks.overwrite_dynamic(history, path, ["pt"])
+    stored = sinks.read_partitioned(spark, path, SOC_HISTORY)
+    report = partition_retention(stored, keep_latest).cache()
+    expired = [r.pt for r in report.where("NOT keep").select("pt").collect()]
+    sinks.drop_partitions(spark, path, "pt", expired)
+    return report

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from packwatch.functions.curves import curve_table
 from packwatch.operators import current as Cu
+from packwatch.operators import fleet as Fl
 from packwatch.operators import frames as Fr
 from packwatch.operators import onset as On
 from packwatch.operators import rules as Ru
@@ -22,6 +23,7 @@ from packwatch.operators import series as Se
 from packwatch.operators import voltage as Vo
 from packwatch.operators import segments as Sg
 from packwatch.operators import soc as So
+from packwatch.operators import temp_trend as Tt
 from packwatch.operators import temperature as Te
 from packwatch.sources import sinks
 from packwatch.sources.tables import latest_snapshot, read_table
@@ -303,3 +305,101 @@ def latest_vehicle_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_spec_parse(spark: SparkSession, root: str) -> DataFrame:
     return Sc.pack_spec_parse(latest_vehicle_snapshot(spark, root))
+
+
+# ------------------------------------------------------------ temperature trend
+
+WARN_DATE = "2026-04-01"
+
+
+def _temp_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return Sc.temp_candidate_screen(read_table(spark, root, "temp_history"), AS_OF)
+
+
+def temp_candidate_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Screened temperature candidates written to partition pt = as-of day."""
+    from packwatch.plans import jobs
+
+    path = sinks.run_folder(spark, "temp_candidates")
+    jobs.write_temp_candidates(_temp_candidates(spark, root), path, AS_OF)
+    return jobs.read_temp_candidates(spark, path).drop("pt")
+
+
+def temp_history_long(spark: SparkSession, root: str) -> DataFrame:
+    return Tt.temp_history_long(read_table(spark, root, "temp_history"))
+
+
+def complete_probe_series(spark: SparkSession, root: str) -> DataFrame:
+    return Tt.complete_probe_series(_temp_candidates(spark, root))
+
+
+def worst_probe_daily(spark: SparkSession, root: str) -> DataFrame:
+    return Tt.worst_probe_daily(Tt.complete_probe_series(_temp_candidates(spark, root)))
+
+
+def _temp_trend(spark: SparkSession, root: str) -> DataFrame:
+    cands = _temp_candidates(spark, root).checkpoint()
+    complete = Tt.complete_probe_series(cands)
+    return Tt.temp_trend_forecast(cands, complete, Tt.worst_probe_daily(complete))
+
+
+def temp_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return _temp_trend(spark, root)
+
+
+def temp_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature alerts written to the alert partition pt = warning day."""
+    from packwatch.plans import jobs
+
+    alerts = Tt.temp_alerts(_temp_trend(spark, root), read_table(spark, root, "vehicle_info"), WARN_DATE)
+    path = sinks.run_folder(spark, "temp_alerts")
+    jobs.write_temp_alerts(alerts, path, WARN_DATE)
+    return jobs.read_temp_alerts(spark, path).drop("pt")
+
+
+# ------------------------------------------------------------------ fleet views
+
+TREND_ORIGIN = "2025-12-02"
+
+
+def _soc_history(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "soc_history")
+
+
+def fleet_soc_drift_summary(spark: SparkSession, root: str) -> DataFrame:
+    return Fl.fleet_soc_drift_summary(_soc_history(spark, root))
+
+
+def approx_fleet_drift_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return Fl.approx_fleet_drift_quantiles(_soc_history(spark, root))
+
+
+def soc_cell_trend(spark: SparkSession, root: str) -> DataFrame:
+    return Fl.soc_cell_trend(_soc_history(spark, root), TREND_ORIGIN)
+
+
+def highlight_cells(spark: SparkSession, root: str) -> DataFrame:
+    return Fl.highlight_cells(_soc_history(spark, root))
+
+
+def chart_series(spark: SparkSession, root: str) -> DataFrame:
+    history = _soc_history(spark, root)
+    return Fl.chart_series(history, Fl.highlight_cells(history))
+
+
+def retain_latest_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Retention report of the SOC feature history; the expired partitions are
+    deleted from a partitioned copy of the table made by this run."""
+    from packwatch.plans import jobs
+
+    path = sinks.run_folder(spark, "soc_history_retained")
+    return jobs.retain_latest_partitions(spark, _soc_history(spark, root), path, 90)
+
+
+def feature_jsonl_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """SOC features exported as JSON lines and read back with their schema."""
+    from packwatch.sources.schemas import SOC_HISTORY
+
+    path = sinks.run_folder(spark, "soc_features_jsonl")
+    sinks.write_jsonl(_soc_history(spark, root), path)
+    return sinks.read_jsonl(spark, path, SOC_HISTORY)
