@@ -72,7 +72,8 @@ def at_rest(frames: DataFrame, max_abs_current: float = 2.0) -> DataFrame:
 
 
 def stale_survivors(
-    frames: DataFrame, keys=None, colocate: bool = True, whole_mv: bool = True
+    frames: DataFrame, keys=None, colocate: bool = True, whole_mv: bool = True,
+    per: tuple = ("pt",),
 ) -> DataFrame:
     """One frame per stale group: the member with the smallest ``rowkey``.
 
@@ -87,7 +88,7 @@ def stale_survivors(
     which avoids per-element floating-point normalisation of the key.
     """
     keys = list(keys or STALE_KEYS)
-    group = ["pt"] + keys
+    group = list(per) + keys
     cols = [c for c in frames.columns if c not in group]
     src = frames.repartition("vin", "pt") if colocate else frames
     if whole_mv and "cell_mv" in keys:

@@ -165,3 +165,13 @@ def retain_latest_partitions(spark: SparkSession, history: DataFrame, path: str,
     expired = [r.pt for r in report.where("NOT keep").select("pt").collect()]
     sinks.drop_partitions(spark, path, "pt", expired)
     return report
+
+
+def export_resistance_csv(daily: DataFrame, path: str) -> str:
+    """Append one CSV folder (header row, columns U1..UN) for this run."""
+    from pyspark.sql import functions as F
+
+    from packwatch.operators.resistance import wide_cells
+
+    widest = daily.agg(F.max(F.size("delta_r")).alias("n")).first()["n"] or 0
+    return sinks.export_csv(wide_cells(daily, widest), path)

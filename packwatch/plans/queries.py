@@ -16,6 +16,7 @@ from packwatch.functions.curves import curve_table
 from packwatch.operators import current as Cu
 from packwatch.operators import fleet as Fl
 from packwatch.operators import frames as Fr
+from packwatch.operators import resistance as Re
 from packwatch.operators import onset as On
 from packwatch.operators import rules as Ru
 from packwatch.operators import screening as Sc
@@ -25,6 +26,7 @@ from packwatch.operators import segments as Sg
 from packwatch.operators import soc as So
 from packwatch.operators import temp_trend as Tt
 from packwatch.operators import temperature as Te
+from packwatch.sources import raw as Raw
 from packwatch.sources import sinks
 from packwatch.sources.tables import latest_snapshot, read_table
 
@@ -403,3 +405,67 @@ def feature_jsonl_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     path = sinks.run_folder(spark, "soc_features_jsonl")
     sinks.write_jsonl(_soc_history(spark, root), path)
     return sinks.read_jsonl(spark, path, SOC_HISTORY)
+
+
+# ------------------------------------------------------------------ resistance
+
+SCAN_START = 1735689600
+SCAN_STOP = 1751328000
+
+
+def raw_frames_range_scan(spark: SparkSession, root: str) -> DataFrame:
+    return Raw.raw_frames_range_scan(
+        read_table(spark, root, "raw_frames"), read_table(spark, root, "vehicle_info"),
+        SCAN_START, SCAN_STOP,
+    )
+
+
+def raw_frames_decode(spark: SparkSession, root: str) -> DataFrame:
+    return Raw.raw_frames_decode(read_table(spark, root, "raw_frames"))
+
+
+def _res_clean(spark: SparkSession, root: str) -> DataFrame:
+    return Re.resistance_clean_frames(
+        Raw.raw_frames_decode(read_table(spark, root, "raw_frames")),
+        read_table(spark, root, "vehicle_info"),
+    )
+
+
+def resistance_clean_frames(spark: SparkSession, root: str) -> DataFrame:
+    return _res_clean(spark, root)
+
+
+def _pairs(spark: SparkSession, root: str) -> DataFrame:
+    return Re.current_step_pairs(_res_clean(spark, root))
+
+
+def current_step_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return _pairs(spark, root)
+
+
+def resistance_break_counts(spark: SparkSession, root: str) -> DataFrame:
+    return Re.resistance_break_counts(_pairs(spark, root))
+
+
+def _cell_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return Re.cell_resistance_pairs(
+        _pairs(spark, root), read_table(spark, root, "vehicle_info"),
+        read_table(spark, root, "model_rules"),
+    )
+
+
+def cell_resistance_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return _cell_pairs(spark, root)
+
+
+def resistance_daily_features(spark: SparkSession, root: str) -> DataFrame:
+    """Daily resistance features, also appended as one CSV folder per run."""
+    from packwatch.plans import jobs
+
+    daily = Re.resistance_daily_features(_cell_pairs(spark, root)).checkpoint()
+    jobs.export_resistance_csv(daily, sinks.run_folder(spark, "resistance_csv"))
+    return daily
+
+
+def approx_resistance_daily_median(spark: SparkSession, root: str) -> DataFrame:
+    return Re.approx_resistance_daily_features(_cell_pairs(spark, root))

@@ -15,6 +15,11 @@ def build_session(
 ) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and UTC wall clock.
 
+    Shuffle partitions are set to the local core count and not coalesced: the
+    per-row array work of the jobs is CPU-bound, so small shuffles are better
+    spread over all cores than merged into one task.  On a cluster the
+    session's own shuffle settings are kept.
+
     ``spark.checkpoint.dir`` is only set when the cluster has not already named
     one; on a local master a fresh temporary folder is used.
     """
@@ -25,7 +30,7 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
