@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,7 +30,8 @@ def write_soc_daily(daily: DataFrame, path: str) -> None:
 
 
 def read_soc_daily(spark: SparkSession, path: str) -> DataFrame:
-    return sinks.read_partitioned(spark, path, SOC_HISTORY)
+    stored = sinks.read_partitioned(spark, path, SOC_HISTORY)
+    return stored.select(*[f.name for f in SOC_HISTORY.fields])
 
 
 def write_temp_daily(daily: DataFrame, path: str, days=None) -> None:
@@ -175,3 +178,96 @@ def export_resistance_csv(daily: DataFrame, path: str) -> str:
 
     widest = daily.agg(F.max(F.size("delta_r")).alias("n")).first()["n"] or 0
     return sinks.export_csv(wide_cells(daily, widest), path)
+
+
+def write_day(df: DataFrame, path: str, day: str) -> None:
+    """Overwrite the partition ``pt = day`` (``yyyy-MM-dd``) of a table."""
+    sinks.overwrite_partition(df, path, "pt", day.replace("-", ""))
+
+
+LEDGER = T.StructType([T.StructField("pt", T.StringType())])
+
+
+def completed_days(spark: SparkSession, ledger_path: str) -> set[str]:
+    """Days recorded as complete in a job's ledger (empty when none yet)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return {r.pt for r in spark.read.schema(LEDGER).parquet(ledger_path).collect()}
+    except AnalysisException:
+        return set()
+
+
+def record_days(spark: SparkSession, ledger_path: str, days: list[str]) -> None:
+    """Append completed days to the ledger, after their partitions committed."""
+    spark.createDataFrame([(d,) for d in days], LEDGER).write.mode("append").parquet(ledger_path)
+
+
+def backfill_soc_features(
+    spark: SparkSession,
+    daily_for: "Callable[[list[str]], DataFrame]",
+    all_days: list[str],
+    table_path: str,
+    days_per_batch: int = 31,
+    max_batches: int | None = None,
+) -> list[str]:
+    """Build the daily SOC feature table for ``all_days``, resumably.
+
+    Days are processed in batches; each batch is one Spark job that reads only
+    its days' partitions and replaces their (pt, car_type) partitions with
+    dynamic overwrite.  After a batch commits, its days are appended to the
+    ledger beside the table.  A restarted run skips recorded days and redoes
+    any day that was written but not recorded, so the final table equals one
+    uninterrupted run.  ``max_batches`` stops early (for controlled restarts).
+    Returns the days processed by this call.
+    """
+    ledger = f"{table_path.rstrip('/')}/_ledger"
+    done = completed_days(spark, ledger)
+    pending = [d for d in sorted(all_days) if d not in done]
+    processed: list[str] = []
+    for i in range(0, len(pending), days_per_batch):
+        if max_batches is not None and i // days_per_batch >= max_batches:
+            break
+        batch = pending[i : i + days_per_batch]
+        write_soc_daily(daily_for(batch), table_path)
+        record_days(spark, ledger, batch)
+        processed.extend(batch)
+    return processed
+
+
+def merge_soc_history(spark: SparkSession, stored: DataFrame, fresh: DataFrame, path: str) -> DataFrame:
+    """Upsert ``fresh`` daily features into a copy of ``stored`` at ``path``:
+    every (pt, car_type) partition present in ``fresh`` is replaced, all other
+    stored rows (repeats included) stay.  Rerunning with the same ``fresh``
+    leaves the table unchanged."""
+    write_soc_daily(stored, path)
+    write_soc_daily(fresh, path)
+    return read_soc_daily(spark, path)
+
+
+SEGMENTS = T.StructType(
+    [
+        T.StructField("vin", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("segment", T.IntegerType()),
+        T.StructField("start_ts", T.TimestampNTZType()),
+        T.StructField("end_ts", T.TimestampNTZType()),
+        T.StructField("duration_s", T.LongType()),
+        T.StructField("frames", T.LongType()),
+        T.StructField("pt", T.StringType()),
+    ]
+)
+
+
+def write_days(df: DataFrame, path: str) -> None:
+    """Replace the ``pt`` partitions present in ``df`` (idempotent per day)."""
+    sinks.overwrite_dynamic(df, path, ["pt"])
+
+
+def read_days(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return sinks.read_partitioned(spark, path, schema).select(*[f.name for f in schema.fields])
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

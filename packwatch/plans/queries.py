@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from packwatch.functions.curves import curve_table
 from packwatch.operators import current as Cu
+from packwatch.operators import diagnosis as Dg
 from packwatch.operators import fleet as Fl
 from packwatch.operators import frames as Fr
 from packwatch.operators import resistance as Re
@@ -469,3 +470,154 @@ def resistance_daily_features(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_resistance_daily_median(spark: SparkSession, root: str) -> DataFrame:
     return Re.approx_resistance_daily_features(_cell_pairs(spark, root))
+
+
+# ------------------------------------------------------------ diagnosis, alerts
+
+
+def soc_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    cands = _candidates(spark, root).checkpoint()
+    return Dg.soc_diagnosis(cands, read_table(spark, root, "vehicle_info"), AS_OF)
+
+
+def _soc_details(spark: SparkSession, root: str) -> DataFrame:
+    diag = soc_diagnosis(spark, root).checkpoint()
+    return Dg.soc_alert_details(diag, read_table(spark, root, "vehicle_locations"), AS_OF)
+
+
+def soc_alert_details(spark: SparkSession, root: str) -> DataFrame:
+    return _soc_details(spark, root)
+
+
+def soc_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Graded SOC alerts; alert and detail rows are written to their tables'
+    partition pt = as-of day, and the alert table is returned."""
+    from packwatch.plans import jobs
+
+    details = _soc_details(spark, root).checkpoint()
+    alerts = Dg.soc_alerts(details)
+    alert_path = sinks.run_folder(spark, "soc_alerts")
+    detail_path = sinks.run_folder(spark, "soc_alert_details")
+    jobs.write_day(details, detail_path, AS_OF)
+    jobs.write_day(alerts, alert_path, AS_OF)
+    return spark.read.schema(alerts.schema).parquet(f"{alert_path}/pt={AS_OF.replace('-', '')}")
+
+
+# ------------------------------------------------------- backfill and merge
+
+MERGE_FROM, MERGE_TO = "2025-12-02", "2026-03-31"
+
+
+def frame_days(spark: SparkSession, root: str) -> list[str]:
+    """Distinct ``pt`` values of the frame table (one per stored day)."""
+    pts = read_table(spark, root, "vehicle_frames").select("pt").distinct()
+    return sorted(r.pt for r in pts.collect())
+
+
+def soc_features_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Daily SOC features for every stored day, built resumably in batches."""
+    from packwatch.plans import jobs
+
+    path = sinks.run_folder(spark, "soc_features_backfill")
+    jobs.backfill_soc_features(spark, lambda days: _soc_daily(spark, root, days), frame_days(spark, root), path)
+    return jobs.read_soc_daily(spark, path)
+
+
+def soc_history_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Fresh daily SOC features of the history's date range upserted into a
+    copy of the stored history, replacing touched (pt, car_type) partitions."""
+    from packwatch.plans import jobs
+
+    lo, hi = MERGE_FROM.replace("-", ""), MERGE_TO.replace("-", "")
+    days = [d for d in frame_days(spark, root) if lo <= d <= hi]
+    fresh = _soc_daily(spark, root, days)
+    path = sinks.run_folder(spark, "soc_history_merged")
+    return jobs.merge_soc_history(spark, _soc_history(spark, root), fresh, path)
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def _frame_stream(spark: SparkSession, root: str) -> DataFrame:
+    from packwatch.sources.schemas import VEHICLE_FRAMES
+    from packwatch.streaming.sources import stream_table, table_glob
+
+    return Fr.day_frames(stream_table(spark, table_glob(root, "vehicle_frames"), VEHICLE_FRAMES))
+
+
+def _canonical_schema(spark: SparkSession):
+    from packwatch.sources.schemas import VEHICLE_FRAMES
+
+    return Fr.day_frames(spark.createDataFrame([], VEHICLE_FRAMES)).schema
+
+
+def streaming_frame_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stale-frame deduplication run as a stream over the stored frames."""
+    from packwatch.streaming import dedup as Sd
+
+    work = sinks.run_folder(spark, "streaming_frame_dedup")
+    q = Sd.run_stream_dedup(spark, _frame_stream(spark, root), f"{work}/out", f"{work}/checkpoint")
+    q.awaitTermination()
+    return Sd.current_survivors(spark, f"{work}/out")
+
+
+def _day_closing(spark: SparkSession, root: str, name: str, decide) -> str:
+    from packwatch.streaming.days import DayClosingStream
+
+    work = sinks.run_folder(spark, name)
+    stream = DayClosingStream(spark, work, _canonical_schema(spark), lambda df, days: decide(df, days, work))
+    stream.start(_frame_stream(spark, root)).awaitTermination()
+    stream.finish()
+    return work
+
+
+def streaming_rest_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Rest segments emitted per vehicle-day once the day is closed."""
+    from packwatch.plans import jobs
+
+    def decide(frames: DataFrame, days, work: str) -> None:
+        segs = Sg.rest_segments(So.usable_rest_frames(Fr.soc_clean_frames(frames)))
+        jobs.write_days(segs.withColumn("pt", F.date_format("day", "yyyyMMdd")), f"{work}/out")
+
+    work = _day_closing(spark, root, "streaming_rest_segments", decide)
+    return jobs.read_days(spark, f"{work}/out", jobs.SEGMENTS).drop("pt")
+
+
+def streaming_pack_voltage_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Pack alerts decided per closed vehicle-day, each written once."""
+    from packwatch.plans import jobs
+
+    def decide(frames: DataFrame, days, work: str) -> None:
+        alerts = Vo.pack_voltage_alerts(Fr.soc_clean_frames(frames))
+        jobs.write_days(sinks.with_schema(alerts, jobs.ALERTS), f"{work}/alerts")
+
+    work = _day_closing(spark, root, "streaming_pack_voltage_alerts", decide)
+    return jobs.read_days(spark, f"{work}/alerts", jobs.ALERTS).select(*PACK_ALERT_COLUMNS)
+
+
+def streaming_soc_daily_features(spark: SparkSession, root: str) -> DataFrame:
+    """Daily SOC features written for each day once the stream closes it."""
+    from packwatch.plans import jobs
+
+    curves = So.SocCurves(_curves(spark, root))
+
+    def decide(frames: DataFrame, days, work: str) -> None:
+        daily = So.soc_daily_features(So.segment_frames(Fr.soc_clean_frames(frames)), curves)
+        jobs.write_soc_daily(daily, f"{work}/features")
+
+    work = _day_closing(spark, root, "streaming_soc_daily_features", decide)
+    return jobs.read_soc_daily(spark, f"{work}/features").select(*SOC_DAILY_COLUMNS)
+
+
+def streaming_raw_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Stored messages decoded as a stream; bad messages go to quarantine."""
+    from packwatch.sources.schemas import RAW_FRAMES
+    from packwatch.streaming import raw_decode as Sr
+    from packwatch.streaming.sources import stream_table, table_glob
+
+    work = sinks.run_folder(spark, "streaming_raw_decode")
+    messages = stream_table(spark, table_glob(root, "raw_frames"), RAW_FRAMES)
+    q = Sr.run_stream_decode(spark, messages, f"{work}/decoded", f"{work}/quarantine", f"{work}/checkpoint")
+    q.awaitTermination()
+    schema = Raw.raw_frames_decode(spark.createDataFrame([], RAW_FRAMES)).schema
+    return Sr.decoded(spark, f"{work}/decoded", schema)
