@@ -20,8 +20,13 @@ def median(arr: Column) -> Column:
 
 
 def minus_scalar(arr: Column, value: Column) -> Column:
-    """Each element minus ``value`` (for example the pack median)."""
-    return F.transform(arr, lambda x: x - value)
+    """Each element minus ``value`` (for example the pack median).
+
+    ``value`` enters the lambda as a repeated array instead of an outer
+    reference: the optimizer may inline an outer expression into the lambda
+    body, where it would be re-evaluated for every element.
+    """
+    return F.zip_with(arr, F.array_repeat(value, F.size(arr)), lambda x, m: x - m)
 
 
 def signs(arr: Column) -> Column:

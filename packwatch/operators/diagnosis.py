@@ -10,6 +10,7 @@ from packwatch.operators import rules as Ru
 from packwatch.operators import series as Se
 from packwatch.operators.screening import day_text
 from packwatch.operators.series import CELL_KEYS
+from packwatch.sources import sinks
 from packwatch.sources.tables import latest_snapshot
 
 # Risk labels and the advice that goes with them.
@@ -28,9 +29,9 @@ def soc_diagnosis(candidates: DataFrame, vehicle_info: DataFrame, as_of: str) ->
     series = Se.soc_cell_series(candidates)
     suspects = Se.suspect_cells(series, as_of)
     # Every rule reads the suspect series; materialise it (and the compressed
-    # axis) once in the checkpoint folder instead of recomputing the screen.
-    sus = Se.suspect_series(series, suspects).checkpoint()
-    compressed = Se.compressed_day_axis(Se.gap_context(Se.daily_points(sus))).checkpoint()
+    # axis) once in the shared checkpoint folder instead of recomputing the screen.
+    sus = sinks.materialize(Se.suspect_series(series, suspects))
+    compressed = sinks.materialize(Se.compressed_day_axis(Se.gap_context(Se.daily_points(sus))))
     onset = On.degradation_onset(compressed)
     summary = Se.cell_history_summary(sus, as_of)
     severity = Ru.soc_severity(

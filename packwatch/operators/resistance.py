@@ -78,29 +78,45 @@ def resistance_break_counts(pairs: DataFrame, min_breaks: int = 100) -> DataFram
 def cell_resistance_pairs(pairs: DataFrame, vehicle_info: DataFrame, rules: DataFrame,
                           min_breaks: int = 100, max_cells: int = 118) -> DataFrame:
     """Per kept pair on an active day: per-cell resistance |dU| / |dI| (mOhm) and
-    the pair median, which must lie in a resistance band of the model."""
+    the pair median, which must lie in a resistance band of the model.
+
+    Cells are exploded to rows so the per-cell arithmetic runs in generated
+    code; the per-pair regrouping keys start with the windows' partitioning
+    (vin, day, subsystem), so it needs no shuffle.  All resistances are 0 (and
+    the pair is dropped) for packs over ``max_cells`` cells, a zero current
+    step or voltage arrays of different sizes.
+    """
     active = F.max("segment").over(Window.partitionBy(*PAIR_KEYS)) >= min_breaks
     p = pairs.withColumn("_active", active).where(F.col("_active") & (F.col("brk") == 0))
     n = F.size("cell_mv")
-    invalid = (n > max_cells) | (F.col("d_current") == 0) | (n != F.size("next_mv"))
-    r = F.when(invalid, F.array_repeat(F.lit(0.0), n)).otherwise(
-        F.zip_with("next_mv", "cell_mv", lambda a, b: F.abs(a - b) / F.col("d_current"))
+    p = p.withColumn(
+        "_invalid", (n > max_cells) | (F.col("d_current") == 0) | (n != F.size("next_mv"))
     )
-    p = p.withColumn("r", r)
-    p = p.where(F.get(F.col("r"), 0).isNotNull() & F.forall("r", lambda x: x != 0))
-    p = p.withColumn("median", A.median(F.col("r")))
+    cells = p.select(
+        "rowkey", *PAIR_KEYS, "mileage_km", "d_current", "_invalid",
+        F.posexplode(F.arrays_zip(F.col("cell_mv").alias("u0"), F.col("next_mv").alias("u1"))).alias("pos", "c"),
+    )
+    r = F.when(F.col("_invalid"), F.lit(0.0)).otherwise(F.abs(F.col("c.u1") - F.col("c.u0")) / F.col("d_current"))
+    cells = cells.withColumn("r", r)
+    per_pair = cells.groupBy(*PAIR_KEYS, "rowkey", "mileage_km").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "r"))).alias("_r"),
+        F.median("r").alias("median"),
+        F.count(F.when(F.col("r") == 0, 1)).alias("_zeros"),
+        F.max(F.when(F.col("pos") == 0, F.col("r").isNotNull())).alias("_first_ok"),
+    )
+    kept = per_pair.where((F.col("_zeros") == 0) & F.col("_first_ok"))
+    kept = kept.withColumn("r", F.col("_r.r"))
     models = latest_snapshot(vehicle_info).select("vin", F.col("declare_type").alias("model"))
     bands = model_rules_by_model(rules).select("model", "resistance_bands")
-    p = p.join(models, "vin", "inner").join(bands, "model", "inner")
-    p = p.where(F.coalesce(in_any_band(F.col("median"), F.col("resistance_bands")), F.lit(False)))
-    return p.select("rowkey", "vin", "day", "subsystem", "mileage_km", "r", "median")
+    kept = kept.join(models, "vin", "inner").join(bands, "model", "inner")
+    kept = kept.where(F.coalesce(in_any_band(F.col("median"), F.col("resistance_bands")), F.lit(False)))
+    return kept.select("rowkey", "vin", "day", "subsystem", "mileage_km", "r", "median")
 
 
 def _daily(cell_pairs: DataFrame, exact: bool, accuracy: int = 10_000) -> DataFrame:
-    d = cell_pairs.withColumn("_d", F.transform("r", lambda x: x - F.col("median")))
-    cells = d.select(
-        "vin", "day", "subsystem", "rowkey", "mileage_km", F.posexplode("_d").alias("pos", "d")
-    )
+    cells = cell_pairs.select(
+        "vin", "day", "subsystem", "rowkey", "mileage_km", "median", F.posexplode("r").alias("pos", "r_i")
+    ).withColumn("d", F.col("r_i") - F.col("median"))
     first = F.col("pos") == 0
     med = F.median("d") if exact else F.percentile_approx("d", 0.5, accuracy)
     per_pos = cells.groupBy(*PAIR_KEYS, "pos").agg(

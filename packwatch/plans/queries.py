@@ -204,7 +204,7 @@ def suspect_cells(spark: SparkSession, root: str) -> DataFrame:
 def _suspect_series(spark: SparkSession, root: str) -> DataFrame:
     """Whole-history series of suspect cells, materialised once: every history
     rule reads it, so the screening is not recomputed per rule."""
-    series = _series(spark, root).checkpoint()
+    series = sinks.materialize(_series(spark, root))
     return Se.suspect_series(series, _suspects(series))
 
 
@@ -240,7 +240,7 @@ def onset_bucket_choice(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flat_prefix_point(spark: SparkSession, root: str) -> DataFrame:
-    comp = _compressed(spark, root).checkpoint()
+    comp = sinks.materialize(_compressed(spark, root))
     return On.flat_prefix_point(comp, On.onset_bucket_choice(On.staggered_bucket_slopes(comp)))
 
 
@@ -249,7 +249,7 @@ def gap_onset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _onset(spark: SparkSession, root: str) -> DataFrame:
-    return On.degradation_onset(_compressed(spark, root).checkpoint())
+    return On.degradation_onset(sinks.materialize(_compressed(spark, root)))
 
 
 def degradation_onset(spark: SparkSession, root: str) -> DataFrame:
@@ -290,7 +290,7 @@ def soc_forecast_crossing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def soc_severity(spark: SparkSession, root: str) -> DataFrame:
-    series = _series(spark, root).checkpoint()
+    series = sinks.materialize(_series(spark, root))
     suspects = _suspects(series)
     sus = Se.suspect_series(series, suspects)
     return Ru.soc_severity(
@@ -341,7 +341,7 @@ def worst_probe_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _temp_trend(spark: SparkSession, root: str) -> DataFrame:
-    cands = _temp_candidates(spark, root).checkpoint()
+    cands = sinks.materialize(_temp_candidates(spark, root))
     complete = Tt.complete_probe_series(cands)
     return Tt.temp_trend_forecast(cands, complete, Tt.worst_probe_daily(complete))
 
@@ -463,7 +463,7 @@ def resistance_daily_features(spark: SparkSession, root: str) -> DataFrame:
     """Daily resistance features, also appended as one CSV folder per run."""
     from packwatch.plans import jobs
 
-    daily = Re.resistance_daily_features(_cell_pairs(spark, root)).checkpoint()
+    daily = sinks.materialize(Re.resistance_daily_features(_cell_pairs(spark, root)))
     jobs.export_resistance_csv(daily, sinks.run_folder(spark, "resistance_csv"))
     return daily
 
@@ -476,12 +476,12 @@ def approx_resistance_daily_median(spark: SparkSession, root: str) -> DataFrame:
 
 
 def soc_diagnosis(spark: SparkSession, root: str) -> DataFrame:
-    cands = _candidates(spark, root).checkpoint()
+    cands = sinks.materialize(_candidates(spark, root))
     return Dg.soc_diagnosis(cands, read_table(spark, root, "vehicle_info"), AS_OF)
 
 
 def _soc_details(spark: SparkSession, root: str) -> DataFrame:
-    diag = soc_diagnosis(spark, root).checkpoint()
+    diag = sinks.materialize(soc_diagnosis(spark, root))
     return Dg.soc_alert_details(diag, read_table(spark, root, "vehicle_locations"), AS_OF)
 
 
@@ -494,7 +494,7 @@ def soc_alerts(spark: SparkSession, root: str) -> DataFrame:
     partition pt = as-of day, and the alert table is returned."""
     from packwatch.plans import jobs
 
-    details = _soc_details(spark, root).checkpoint()
+    details = sinks.materialize(_soc_details(spark, root))
     alerts = Dg.soc_alerts(details)
     alert_path = sinks.run_folder(spark, "soc_alerts")
     detail_path = sinks.run_folder(spark, "soc_alert_details")

@@ -92,3 +92,16 @@ def drop_partitions(spark: SparkSession, root: str, column: str, values: list[st
 def with_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Project and cast ``df`` to ``schema``'s columns in order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh run folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan a
+    single time, and the files live in the cluster's shared checkpoint folder,
+    so a lost executor costs a re-read instead of a recomputation.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, f"stage-{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
