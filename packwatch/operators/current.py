@@ -52,3 +52,50 @@ def charge_throughput(frames: DataFrame, rules: DataFrame) -> DataFrame:
         "vin", "day", "discharged_pct", "charged_pct",
         (F.col("discharged_pct") - F.col("charged_pct")).alias("net_pct"), "frames",
     )
+
+
+def coulomb_shifted_soc(segment_frames: DataFrame, day_frames: DataFrame, curves, rules: DataFrame) -> DataFrame:
+    """Carry each cell's SOC from the end of one rest segment to the start of the
+    next rest segment of the same vehicle-day by subtracting the charge moved in
+    between (coulomb counting, in % of capacity), next to the SOC measured by
+    OCV at that start.
+
+    One row per (vin, day, segment, cell) for every segment that has an earlier
+    segment that day: ``carried_soc``, ``measured_soc``, ``moved_pct`` and
+    ``error`` = measured - carried.  Windows are keyed by (vin, pt) and the
+    boundary frames are joined to the running charge on (vin, pt, rowkey), so
+    both sides share one partitioning.
+    """
+    from packwatch.operators import soc as So
+
+    seg = Window.partitionBy("vin", "pt", "segment")
+    ends = segment_frames.withColumn("_first", F.min("rowkey").over(seg)).withColumn(
+        "_last", F.max("rowkey").over(seg)
+    )
+    ends = ends.where((F.col("rowkey") == F.col("_first")) | (F.col("rowkey") == F.col("_last")))
+    ends = So.with_curve_bounds(ends, curves)
+    cells = So.explode_cells(
+        ends, ["vin", "pt", "day", "segment", "rowkey", "_first", "_last", "model", "lo_mv", "hi_mv"]
+    )
+    cells = curves.soc_of(cells, "mv", "soc", how="inner")
+    charge = charge_contributions(day_frames, rules).select("vin", "pt", "rowkey", "cum_pct")
+    cells = cells.join(charge, ["vin", "pt", "rowkey"], "inner")
+    is_first = F.col("rowkey") == F.col("_first")
+    is_last = F.col("rowkey") == F.col("_last")
+    per_seg = cells.groupBy("vin", "pt", "day", "segment", "pos").agg(
+        F.max(F.when(is_first, F.col("soc"))).alias("measured_soc"),
+        F.max(F.when(is_last, F.col("soc"))).alias("_end_soc"),
+        F.max(F.when(is_first, F.col("cum_pct"))).alias("_cum_first"),
+        F.max(F.when(is_last, F.col("cum_pct"))).alias("_cum_last"),
+    )
+    w = Window.partitionBy("vin", "pt", "pos").orderBy("segment")
+    moved = F.col("_cum_first") - F.lag("_cum_last").over(w)
+    out = per_seg.withColumn("moved_pct", moved).withColumn(
+        "carried_soc", F.lag("_end_soc").over(w) - F.col("moved_pct")
+    )
+    out = out.where(F.col("carried_soc").isNotNull())
+    return out.select(
+        "vin", "day", "segment", (F.col("pos") + 1).cast("int").alias("cell"),
+        "carried_soc", "measured_soc", "moved_pct",
+        (F.col("measured_soc") - F.col("carried_soc")).alias("error"),
+    )

@@ -157,6 +157,15 @@ def charge_throughput(spark: SparkSession, root: str) -> DataFrame:
     return Cu.charge_throughput(_distinct_frames(spark, root), read_table(spark, root, "model_rules"))
 
 
+def coulomb_shifted_soc(spark: SparkSession, root: str) -> DataFrame:
+    frames = _frames(spark, root)
+    seg = So.segment_frames(Fr.soc_clean_frames(frames))
+    return Cu.coulomb_shifted_soc(
+        seg, Fr.distinct_rowkeys(frames), So.SocCurves(_curves(spark, root)),
+        read_table(spark, root, "model_rules"),
+    )
+
+
 def frame_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return Fr.frame_quality_report(read_table(spark, root, "vehicle_frames"))
 

@@ -286,3 +286,26 @@ def test_dedup_keeps_smallest_rowkey_and_counts_repeats(spark):
         df = df.withColumn(k, F.lit(v))
     got = {(r.rowkey, r.frames) for r in Fr.stale_frame_dedup(df).collect()}
     assert got == {("K1", 3), ("K3", 1)}
+
+
+def test_coulomb_shift_between_segments(spark):
+    curves = spark.createDataFrame([("M1", [3.0, 4.0], [0.0, 100.0])],
+                                   "model string, curve_ocv array<double>, curve_soc array<double>")
+    seg1 = [{"ts": ts(s), "cell_mv": [3500.0, 3600.0]} for s in (0, 10, 20, 30, 40)]
+    drive = [{"ts": ts(70), "current_a": 36.0}]
+    seg2 = [{"ts": ts(s), "cell_mv": [3400.0, 3600.0]} for s in (100, 110, 120, 130, 140)]
+    day = frames_df(spark, seg1 + drive + seg2)
+    segments = day.where(F.col("current_a") == 0).withColumn(
+        "segment", F.when(F.col("ts") < ts(60), 0).otherwise(1)
+    )
+    rules = spark.createDataFrame([("M1", "NCM", 100.0, None, None, None)],
+                                  "declare_type string, chemistry string, capacity_ah double, "
+                                  "resistance_bands array<struct<lo:double,hi:double,lo_closed:boolean,hi_closed:boolean>>, "
+                                  "soc_bands array<struct<lo:double,hi:double,lo_closed:boolean,hi_closed:boolean>>, "
+                                  "voltage_bands array<struct<lo:double,hi:double,lo_closed:boolean,hi_closed:boolean>>")
+    got = Cu.coulomb_shifted_soc(segments, day, So.SocCurves(curves), rules).orderBy("cell").collect()
+    # 36 A for 30 s on 100 Ah moves 0.3 % of capacity.
+    assert [r.segment for r in got] == [1, 1]
+    assert got[0].moved_pct == pytest.approx(0.3)
+    assert got[0].carried_soc == pytest.approx(49.7) and got[0].measured_soc == pytest.approx(40.0)
+    assert got[1].carried_soc == pytest.approx(59.7) and got[1].error == pytest.approx(0.3)
