@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from packwatch.functions import arrays as A
 from packwatch.operators import frames as Fr
-from packwatch.operators.soc import positional_daily, pt_to_date
+from packwatch.operators.soc import positional_daily, pt_to_date, with_day_mileage
 
 
 def temp_clean_frames(frames: DataFrame, min_cells: int = 95, min_probes: int = 8) -> DataFrame:
@@ -21,9 +21,9 @@ def temp_clean_frames(frames: DataFrame, min_cells: int = 95, min_probes: int =
 def temp_daily_features(clean: DataFrame) -> DataFrame:
     """Per (vin, date): ``delta_temp[p]`` = signed mean over frames of probe p
     minus the frame's probe median."""
-    med = clean.withColumn("_med", A.median(F.col("probe_raw")))
+    med = with_day_mileage(clean.withColumn("_med", A.median(F.col("probe_raw"))), ["vin", "pt"])
     cells = med.select(
-        "vin", "pt", "rowkey", "mileage_km", "_med", F.posexplode("probe_raw").alias("pos", "p")
+        "vin", "pt", "_start_mileage", "_end_mileage", "_med", F.posexplode("probe_raw").alias("pos", "p")
     ).withColumn("d", F.col("p") - F.col("_med"))
     daily = positional_daily(cells, ["vin", "pt"], "delta_temp")
     return daily.select(
