@@ -62,13 +62,3 @@ def voltage_flags(cell_mv: Column, low: float = 2500.0, high: float = 4500.0) ->
     return F.array_distinct(
         F.transform(cell_mv, lambda x: F.when(x <= low, 1).when(x >= high, 2).otherwise(0))
     )
-
-
-def argmax_position(arr: Column) -> Column:
-    """1-based position of the largest non-NULL element, lowest on ties."""
-    top = F.array_max(arr)
-    return F.when(top.isNotNull(), F.array_position(arr, top).cast("int"))
-
-
-def abs_values(arr: Column) -> Column:
-    return F.transform(arr, lambda x: F.abs(x))

@@ -64,7 +64,8 @@ def soc_diagnosis(candidates: DataFrame, vehicle_info: DataFrame, as_of: str) ->
     car_type = F.when(F.col("_in"), F.col("_sct")).otherwise(F.col("_ct.car_type"))
     return diag.select(
         "vin", car_type.alias("car_type"), "declare_type", "pkg_type", "cell", "kind",
-        "startDate", "endDate", "startSOC", "endSOC", "maxSOC", "max7", "endMileage",
+        "startDate", "endDate", "startSOC", "endSOC", "maxSOC",
+        F.coalesce("_sev_max7", "max7").alias("max7"), "endMileage",
         "type", "onset_date", "onset_mileage", *rule_cols, "warn",
         F.col("level").cast("int").alias("level"), "date30",
     )

@@ -57,6 +57,11 @@ def day_frames(vehicle_frames: DataFrame, days=None) -> DataFrame:
     return out.where(F.date_format("ts", "yyyyMMdd") == F.col("pt"))
 
 
+def fleet_frames(frames: DataFrame, car_types: list[str], models: list[str]) -> DataFrame:
+    """Frames whose car type and model are both listed, compared exactly."""
+    return frames.where(F.col("car_type").isin(car_types) & F.col("model").isin(models))
+
+
 def distinct_rowkeys(frames: DataFrame) -> DataFrame:
     """Exact re-deliveries (same ``rowkey``) reduced to one frame."""
     return frames.dropDuplicates(["rowkey"])

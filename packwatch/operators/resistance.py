@@ -7,7 +7,7 @@ its internal resistance in milliohms.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packwatch.functions import arrays as A
@@ -40,9 +40,10 @@ def resistance_clean_frames(decoded: DataFrame, vehicle_info: DataFrame) -> Data
         ok, keys=STALE_RES_KEYS, colocate=False, whole_mv=False, per=()
     ).drop("frames")
     packs = latest_snapshot(vehicle_info).where(F.col("pkg_type").isNotNull()).select("vin", "pkg_type")
+    # Dealt anew by day: after a join on vehicles, one vehicle's whole history would share a task.
     return survivors.join(packs, "vin", "inner").select(
         "rowkey", "vin", "ts", "day", "subsystem", "cell_mv", "current_a", "mileage_km", "pkg_type"
-    )
+    ).repartition(*PAIR_KEYS)
 
 
 def current_step_pairs(clean: DataFrame, gap_s: int = 11) -> DataFrame:
@@ -67,6 +68,25 @@ def current_step_pairs(clean: DataFrame, gap_s: int = 11) -> DataFrame:
     )
 
 
+def step_directions(pairs: DataFrame) -> DataFrame:
+    """Per current step, how many cells rose, fell and stayed, and whether all
+    moved the same way.  Arrays of unequal length cannot be compared."""
+    signs = F.when(
+        F.size("cell_mv") == F.size("next_mv"), F.zip_with("cell_mv", "next_mv", lambda a, b: F.signum(b - a))
+    )
+
+    def moved(name: str, sign: int) -> Column:
+        cells = F.size(F.filter("_signs", lambda x: x == sign))
+        return F.when(F.col("_signs").isNotNull(), cells).alias(name)
+
+    counts = pairs.withColumn("_signs", signs).select(
+        "rowkey", "subsystem", "vin", "day", moved("rising", 1), moved("falling", -1), moved("unchanged", 0)
+    )
+    cells = F.col("rising") + F.col("falling") + F.col("unchanged")
+    together = (cells > 0) & ((F.col("rising") == cells) | (F.col("falling") == cells))
+    return counts.withColumn("same_direction", F.coalesce(together, F.lit(False)))
+
+
 def resistance_break_counts(pairs: DataFrame, min_breaks: int = 100) -> DataFrame:
     """Per (vin, day, subsystem): the highest segment number, pairs and the gate."""
     out = pairs.groupBy(*PAIR_KEYS).agg(

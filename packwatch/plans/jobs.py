@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from packwatch.sources import sinks
-from packwatch.sources.schemas import PROBE_COLUMNS, SOC_HISTORY
+from packwatch.sources.schemas import PROBE_COLUMNS, SOC_HISTORY, TEMP_HISTORY
 
 TEMP_DAILY = T.StructType(
     [
@@ -35,14 +35,17 @@ def read_soc_daily(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_temp_daily(daily: DataFrame, path: str, days=None) -> None:
-    """Overwrite each day's partition.  With ``days`` given, every listed day
-    is overwritten, so a day without rows is cleared too."""
-    if days is None:
-        sinks.overwrite_dynamic(sinks.with_schema(daily, TEMP_DAILY), path, ["pt"])
-        return
-    for day in days:
-        part = daily.where(daily.pt == day)
-        sinks.overwrite_partition(sinks.with_schema(part, TEMP_DAILY), path, "pt", day)
+    """Overwrite each day's partition.  ``days`` lists the days that were
+    computed: one that has become empty is cleared too."""
+    before = {row.pt for row in read_days(daily.sparkSession, path, TEMP_DAILY).select("pt").distinct().collect()}
+    rows = sinks.with_schema(daily, TEMP_DAILY)
+    stale = before.intersection(days or [])
+    if stale:
+        rows = sinks.materialize(rows, "temp_daily")
+        stale -= {row.pt for row in rows.select("pt").distinct().collect()}
+    sinks.overwrite_dynamic(rows, path, ["pt"])
+    for day in sorted(stale):
+        sinks.overwrite_partition(rows.limit(0), path, "pt", day)
 
 
 def read_temp_daily(spark: SparkSession, path: str) -> DataFrame:
@@ -164,7 +167,8 @@ def retain_latest_partitions(spark: SparkSession, history: DataFrame, path: str,
 
     sinks.overwrite_dynamic(history, path, ["pt"])
     stored = sinks.read_partitioned(spark, path, SOC_HISTORY)
-    report = partition_retention(stored, keep_latest).cache()
+    # Stored, not cached: it has to outlive the files that it was computed from.
+    report = sinks.materialize(partition_retention(stored, keep_latest), "retention")
     expired = [r.pt for r in report.where("NOT keep").select("pt").collect()]
     sinks.drop_partitions(spark, path, "pt", expired)
     return report
@@ -209,7 +213,6 @@ def backfill_soc_features(
     all_days: list[str],
     table_path: str,
     days_per_batch: int = 31,
-    max_batches: int | None = None,
 ) -> list[str]:
     """Build the daily SOC feature table for ``all_days``, resumably.
 
@@ -218,7 +221,7 @@ def backfill_soc_features(
     dynamic overwrite.  After a batch commits, its days are appended to the
     ledger beside the table.  A restarted run skips recorded days and redoes
     any day that was written but not recorded, so the final table equals one
-    uninterrupted run.  ``max_batches`` stops early (for controlled restarts).
+    uninterrupted run.
     Returns the days processed by this call.
     """
     ledger = f"{table_path.rstrip('/')}/_ledger"
@@ -226,8 +229,6 @@ def backfill_soc_features(
     pending = [d for d in sorted(all_days) if d not in done]
     processed: list[str] = []
     for i in range(0, len(pending), days_per_batch):
-        if max_batches is not None and i // days_per_batch >= max_batches:
-            break
         batch = pending[i : i + days_per_batch]
         write_soc_daily(daily_for(batch), table_path)
         record_days(spark, ledger, batch)
@@ -245,6 +246,26 @@ def merge_soc_history(spark: SparkSession, stored: DataFrame, fresh: DataFrame,
     return read_soc_daily(spark, path)
 
 
+def merge_temp_history(spark: SparkSession, stored: DataFrame, fresh: DataFrame, path: str) -> DataFrame:
+    """Merge ``fresh`` daily temperature features into a copy of the wide
+    history ``stored`` at ``path``: each day that has new rows is replaced."""
+    from packwatch.operators.temperature import history_columns
+
+    sinks.overwrite_dynamic(sinks.with_schema(stored, TEMP_HISTORY), path, ["pt"])
+    sinks.overwrite_dynamic(sinks.with_schema(history_columns(fresh), TEMP_HISTORY), path, ["pt"])
+    return read_days(spark, path, TEMP_HISTORY)
+
+
+def decode_messages(raw: DataFrame, path: str) -> DataFrame:
+    """Decode messages, parsing each once, and write those that are no JSON
+    object to ``<path>/quarantine`` as they are."""
+    from packwatch.sources import raw as Raw
+
+    parsed = sinks.materialize(Raw.parse_messages(raw), "messages")
+    Raw.quarantined(parsed).write.parquet(f"{path}/quarantine")
+    return Raw.decode_frames(parsed)
+
+
 SEGMENTS = T.StructType(
     [
         T.StructField("vin", T.StringType()),

@@ -33,6 +33,13 @@ from packwatch.sources.tables import latest_snapshot, read_table
 
 AS_OF = "2026-04-01"
 
+#: Car types and models that the daily jobs monitor.
+FLEET_CAR_TYPES = ["KT1E", "KT1E-EX", "LM2E"]
+FLEET_MODELS = [
+    "QX7100BEV01", "QX7100BEV02", "QX7100BEV03", "QX7100BEV05", "QX7100BEV06", "QX7100BEV09",
+    "QX6540BEV02", "QX6540BEV04",
+]
+
 
 def _frames(spark: SparkSession, root: str, days=None) -> DataFrame:
     return Fr.day_frames(read_table(spark, root, "vehicle_frames"), days)
@@ -46,6 +53,11 @@ def day_frames(spark: SparkSession, root: str) -> DataFrame:
     return _frames(spark, root).select(*Fr.FRAME_COLUMNS)
 
 
+def fleet_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Frames of the monitored fleet only."""
+    return Fr.fleet_frames(_frames(spark, root), FLEET_CAR_TYPES, FLEET_MODELS).select(*Fr.FRAME_COLUMNS)
+
+
 def stale_frame_dedup(spark: SparkSession, root: str) -> DataFrame:
     return Fr.stale_frame_dedup(_frames(spark, root))
 
@@ -91,16 +103,32 @@ def worst_soc_cell_daily(spark: SparkSession, root: str) -> DataFrame:
     return daily.select("vin", "date", "car_type", "cell", "delta", "num")
 
 
+def _temp_daily(spark: SparkSession, root: str) -> DataFrame:
+    return Te.temp_daily_features(Te.temp_clean_frames(_frames(spark, root)))
+
+
 def temp_daily_features(spark: SparkSession, root: str) -> DataFrame:
     """Daily temperature features, each day's partition overwritten."""
     from packwatch.plans import jobs
 
-    daily = Te.temp_daily_features(Te.temp_clean_frames(_frames(spark, root)))
     path = sinks.run_folder(spark, "temp_daily_features")
-    jobs.write_temp_daily(daily, path)
+    jobs.write_temp_daily(_temp_daily(spark, root), path, frame_days(spark, root))
     return jobs.read_temp_daily(spark, path).drop("pt")
 
 
+def temp_history_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """The stored temperature history with one array of probe values per day."""
+    return Te.history_arrays(read_table(spark, root, "temp_history"))
+
+
+def temp_history_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Fresh temperature features merged into the history, day by day."""
+    from packwatch.plans import jobs
+
+    path = sinks.run_folder(spark, "temp_history_merge")
+    return jobs.merge_temp_history(spark, read_table(spark, root, "temp_history"), _temp_daily(spark, root), path)
+
+
 def _soc_clean(spark: SparkSession, root: str) -> DataFrame:
     return Fr.soc_clean_frames(_frames(spark, root))
 
@@ -431,7 +459,11 @@ def raw_frames_range_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_frames_decode(spark: SparkSession, root: str) -> DataFrame:
-    return Raw.raw_frames_decode(read_table(spark, root, "raw_frames"))
+    """Decoded messages; those that are no JSON object are stored in a
+    quarantine beside them."""
+    from packwatch.plans import jobs
+
+    return jobs.decode_messages(read_table(spark, root, "raw_frames"), sinks.run_folder(spark, "raw_frames_decode"))
 
 
 def _res_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -453,6 +485,11 @@ def current_step_pairs(spark: SparkSession, root: str) -> DataFrame:
     return _pairs(spark, root)
 
 
+def step_direction_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether all cells moved the same way at each current step."""
+    return Re.step_directions(_pairs(spark, root))
+
+
 def resistance_break_counts(spark: SparkSession, root: str) -> DataFrame:
     return Re.resistance_break_counts(_pairs(spark, root))
 
@@ -570,52 +607,55 @@ def streaming_frame_dedup(spark: SparkSession, root: str) -> DataFrame:
     return Sd.current_survivors(spark, f"{work}/out")
 
 
-def _day_closing(spark: SparkSession, root: str, name: str, decide) -> str:
+def _decided_days(spark: SparkSession, root: str, name: str, decide, schema) -> DataFrame:
+    """Stream all stored frames through ``decide`` and return the results."""
     from packwatch.streaming.days import DayClosingStream
 
-    work = sinks.run_folder(spark, name)
-    stream = DayClosingStream(spark, work, _canonical_schema(spark), lambda df, days: decide(df, days, work))
+    stream = DayClosingStream(spark, sinks.run_folder(spark, name), _canonical_schema(spark), decide)
     stream.start(_frame_stream(spark, root)).awaitTermination()
     stream.finish()
-    return work
+    return stream.results(schema)
 
 
-def streaming_rest_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Rest segments emitted per vehicle-day once the day is closed."""
+def decide_rest_segments(frames: DataFrame) -> DataFrame:
     from packwatch.plans import jobs
 
-    def decide(frames: DataFrame, days, work: str) -> None:
-        segs = Sg.rest_segments(So.usable_rest_frames(Fr.soc_clean_frames(frames)))
-        jobs.write_days(segs.withColumn("pt", F.date_format("day", "yyyyMMdd")), f"{work}/out")
+    segments = Sg.rest_segments(So.usable_rest_frames(Fr.soc_clean_frames(frames)))
+    return sinks.with_schema(segments.withColumn("pt", F.date_format("day", "yyyyMMdd")), jobs.SEGMENTS)
 
-    work = _day_closing(spark, root, "streaming_rest_segments", decide)
-    return jobs.read_days(spark, f"{work}/out", jobs.SEGMENTS).drop("pt")
 
+def decide_pack_alerts(frames: DataFrame) -> DataFrame:
+    from packwatch.plans import jobs
 
-def streaming_pack_voltage_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Pack alerts decided per closed vehicle-day, each written once."""
+    return sinks.with_schema(Vo.pack_voltage_alerts(Fr.soc_clean_frames(frames)), jobs.ALERTS)
+
+
+def streaming_rest_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Rest segments per vehicle-day, decided once a day is closed and again
+    when more of its frames arrive."""
     from packwatch.plans import jobs
 
-    def decide(frames: DataFrame, days, work: str) -> None:
-        alerts = Vo.pack_voltage_alerts(Fr.soc_clean_frames(frames))
-        jobs.write_days(sinks.with_schema(alerts, jobs.ALERTS), f"{work}/alerts")
+    return _decided_days(spark, root, "streaming_rest_segments", decide_rest_segments, jobs.SEGMENTS).drop("pt")
+
 
-    work = _day_closing(spark, root, "streaming_pack_voltage_alerts", decide)
-    return jobs.read_days(spark, f"{work}/alerts", jobs.ALERTS).select(*PACK_ALERT_COLUMNS)
+def streaming_pack_voltage_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Pack alerts per vehicle-day from the stream."""
+    from packwatch.plans import jobs
+
+    alerts = _decided_days(spark, root, "streaming_pack_voltage_alerts", decide_pack_alerts, jobs.ALERTS)
+    return alerts.select(*PACK_ALERT_COLUMNS)
 
 
 def streaming_soc_daily_features(spark: SparkSession, root: str) -> DataFrame:
-    """Daily SOC features written for each day once the stream closes it."""
-    from packwatch.plans import jobs
+    """Daily SOC features from the stream."""
+    from packwatch.sources.schemas import SOC_HISTORY
 
     curves = So.SocCurves(_curves(spark, root))
 
-    def decide(frames: DataFrame, days, work: str) -> None:
-        daily = So.soc_daily_features(So.segment_frames(Fr.soc_clean_frames(frames)), curves)
-        jobs.write_soc_daily(daily, f"{work}/features")
+    def decide(frames: DataFrame) -> DataFrame:
+        return sinks.with_schema(So.soc_daily_features(So.segment_frames(Fr.soc_clean_frames(frames)), curves), SOC_HISTORY)
 
-    work = _day_closing(spark, root, "streaming_soc_daily_features", decide)
-    return jobs.read_soc_daily(spark, f"{work}/features").select(*SOC_DAILY_COLUMNS)
+    return _decided_days(spark, root, "streaming_soc_daily_features", decide, SOC_HISTORY).select(*SOC_DAILY_COLUMNS)
 
 
 def streaming_raw_decode(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,14 @@
 -- Daily per-probe signed mean distance from the frame's probe median.
 WITH base AS (
   SELECT d.*
-  FROM {{day_frames}} d
-  JOIN {{stale_frame_dedup}} s ON d.rowkey = s.rowkey AND d.pt = s.pt
-  WHERE d.min_v >= 2.5 AND d.max_v <= 4.4
+  FROM (
+    SELECT *
+    FROM {{day_frames}} f
+    WHERE charging_status = 3 AND pack_v <> 0 AND current_a BETWEEN -2 AND 2 AND min_v >= 2.5 AND max_v <= 4.4
+    QUALIFY row_number() OVER (
+      PARTITION BY pt, vin, insulation, current_a, cell_mv, motor_v, mileage_km ORDER BY rowkey) = 1
+  ) d
+  WHERE true
     AND n_cells >= 95 AND n_probes >= 8
     AND len(probe_raw) = n_probes AND len(cell_mv) = n_cells
     AND list_count(cell_mv) = len(cell_mv)

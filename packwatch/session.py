@@ -21,7 +21,8 @@ def build_session(
     session's own shuffle settings are kept.
 
     ``spark.checkpoint.dir`` is only set when the cluster has not already named
-    one; on a local master a fresh temporary folder is used.
+    one: to ``checkpoint_dir`` or, on a local master, to a fresh temporary
+    folder.  Any other master without either is an error.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -36,10 +37,10 @@ def build_session(
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     spark = builder.getOrCreate()
-    if not checkpoint_root(spark, create=False):
-        folder = checkpoint_dir or tempfile.mkdtemp(prefix="packwatch-ckpt-")
-        spark.sparkContext.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
+    if checkpoint_dir and not checkpoint_root(spark, create=False):
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+    checkpoint_root(spark)
     return spark
 
 

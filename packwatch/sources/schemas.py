@@ -139,7 +139,7 @@ TELEMETRY_MESSAGE = T.StructType(
                 T.StructType(
                     [
                         T.StructField("units", T.ArrayType(T.DoubleType())),
-                        T.StructField("cells", T.IntegerType()),
+                        T.StructField("cells", T.DoubleType()),
                     ]
                 )
             ),
@@ -150,14 +150,14 @@ TELEMETRY_MESSAGE = T.StructType(
                 T.StructType(
                     [
                         T.StructField("units", T.ArrayType(T.DoubleType())),
-                        T.StructField("totalPBProbes", T.IntegerType()),
+                        T.StructField("totalPBProbes", T.DoubleType()),
                     ]
                 )
             ),
         ),
         T.StructField("rowkey", T.StringType()),
         T.StructField("mileage", T.DoubleType()),
-        T.StructField("charging_status", T.IntegerType()),
+        T.StructField("charging_status", T.DoubleType()),
         T.StructField(
             "driveMotorData",
             T.StructType(
@@ -171,9 +171,9 @@ TELEMETRY_MESSAGE = T.StructType(
                 ]
             ),
         ),
-        T.StructField("totalPBProbes", T.IntegerType()),
-        T.StructField("cells", T.IntegerType()),
-        T.StructField("SOC", T.IntegerType()),
+        T.StructField("totalPBProbes", T.DoubleType()),
+        T.StructField("cells", T.DoubleType()),
+        T.StructField("SOC", T.DoubleType()),
         T.StructField("longitude", T.DoubleType()),
         T.StructField("latitude", T.DoubleType()),
         T.StructField(CORRUPT_FIELD, T.StringType()),

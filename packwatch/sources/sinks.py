@@ -53,12 +53,6 @@ def overwrite_partition(df: DataFrame, path: str, column: str, value: str) -> No
     df.drop(column).write.mode("overwrite").parquet(target)
 
 
-def append_partition(df: DataFrame, path: str, column: str, value: str) -> None:
-    """Append rows to one partition; a rerun appends them again."""
-    target = f"{path.rstrip('/')}/{column}={value}"
-    df.drop(column).write.mode("append").parquet(target)
-
-
 def export_csv(df: DataFrame, path: str) -> str:
     """Append one CSV folder with a header row per run; returns its path."""
     target = f"{path.rstrip('/')}/run={uuid.uuid4().hex}"

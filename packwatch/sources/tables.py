@@ -42,4 +42,4 @@ def latest_snapshot(dim: DataFrame, column: str = "pt") -> DataFrame:
     dimension is scanned without a shuffle.
     """
     newest = dim.agg(F.max(column).alias(column))
-    return dim.join(F.broadcast(newest), column, "left_semi")
+    return dim.join(F.broadcast(newest), column, "left_semi").select(*dim.columns)

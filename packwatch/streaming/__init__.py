@@ -1,16 +1,14 @@
 """Structured Streaming jobs over continuously arriving telemetry.
 
-Two patterns are used:
+Frames reach a stream in any order and in any number of micro-batches; once
+all have arrived, its result is that of the batch query.
 
-* stateful streaming aggregation with an event-time watermark, whose state
-  is evicted once a day window can no longer change
-  (:mod:`packwatch.streaming.dedup`);
-* day closing (:mod:`packwatch.streaming.days`): micro-batches land in a
-  table partitioned by day, and once the watermark closes a day the batch
-  operators run on that day alone.  A day is decided exactly once, and the
-  streamed result equals the batch result over the same frames.
+* :mod:`packwatch.streaming.dedup` reduces each micro-batch to partial groups
+  and combines them when read;
+* :mod:`packwatch.streaming.days` lands micro-batches by day and runs the batch
+  operators on a day once it has closed, and again if more of it arrives.
 
 Every stream keeps a checkpoint under the cluster's checkpoint folder and
-writes each micro-batch idempotently by batch id, so a restarted stream
-neither loses nor repeats output.
+writes each micro-batch by batch id, so a restarted stream neither loses nor
+repeats output.
 """

@@ -1,8 +1,8 @@
-"""Continuous stale-frame deduplication with bounded state."""
+"""Continuous stale-frame deduplication that frames may reach in any order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,7 +11,7 @@ from packwatch.streaming.sources import batch_folder, read_batches
 
 GROUP = ["pt", "vin", "insulation", "current_a", "mv_key", "motor_v", "mileage_km"]
 
-CHANGES = T.StructType(
+PARTIALS = T.StructType(
     [
         T.StructField("pt", T.StringType()),
         T.StructField("vin", T.StringType()),
@@ -26,41 +26,35 @@ CHANGES = T.StructType(
 )
 
 
-def stale_group_updates(frames: DataFrame, watermark: str = "1 day") -> DataFrame:
-    """Streaming aggregate of rest frames per stale group and day window.
-
-    The watermark on the frame time lets Spark drop a group's state once its
-    day window is more than ``watermark`` behind the newest frame seen.
-    """
+def partial_groups(frames: DataFrame) -> DataFrame:
+    """Stale groups of one micro-batch: smallest row key and number of frames."""
     rest = Fr.at_rest(frames).withColumn("mv_key", F.col("cell_mv").cast("array<bigint>"))
-    # Watermarks need a zoned timestamp; the wall clock is read in the session zone.
-    rest = rest.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", watermark)
-    return rest.groupBy(F.window("event_time", "1 day").alias("w"), *GROUP).agg(
-        F.min("rowkey").alias("rowkey"), F.count(F.lit(1)).alias("frames")
-    ).drop("w")
+    return rest.groupBy(*GROUP).agg(F.min("rowkey").alias("rowkey"), F.count(F.lit(1)).alias("frames"))
 
 
 def run_stream_dedup(spark: SparkSession, frames: DataFrame, out_path: str, checkpoint: str,
-                     watermark: str = "1 day", available_now: bool = True):
-    """Start the dedup stream in update mode; every micro-batch's changed groups
-    are written under ``out_path`` keyed by batch id.  Returns the query."""
+                     available_now: bool = True):
+    """Start the dedup stream and return its query.
+
+    Each micro-batch is reduced to one row per stale group and written under
+    ``out_path`` by batch id.  The stream itself holds no state, so nothing is
+    ever too late: minimum and count combine whatever the order of arrival.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*[f.name for f in CHANGES.fields]).write.mode("overwrite").parquet(
-            batch_folder(out_path, batch_id)
-        )
+        rows = partial_groups(batch).select(*PARTIALS.fieldNames())
+        rows.write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
 
-    writer = (
-        stale_group_updates(frames, watermark).writeStream.outputMode("update")
-        .foreachBatch(write).option("checkpointLocation", checkpoint)
-    )
+    writer = frames.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_survivors(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest state of every stale group: one row per (pt, survivor rowkey)."""
-    changes = read_batches(spark, out_path, CHANGES)
-    latest = Window.partitionBy(*GROUP).orderBy(F.col("_batch").desc())
-    last = changes.withColumn("_rk", F.row_number().over(latest)).where(F.col("_rk") == 1)
-    return last.select("vin", "pt", "rowkey", "frames")
+def current_survivors(spark: SparkSession, out_path: str, days: list[str] | None = None) -> DataFrame:
+    """One row per stale group over all micro-batches so far, of all ``days``
+    (``yyyyMMdd``) or of those listed."""
+    partials = read_batches(spark, out_path, PARTIALS)
+    if days is not None:
+        partials = partials.where(F.col("pt").isin(days))
+    groups = partials.groupBy(*GROUP).agg(F.min("rowkey").alias("rowkey"), F.sum("frames").alias("frames"))
+    return groups.select("vin", "pt", "rowkey", "frames")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from packwatch.plans import jobs
@@ -21,8 +22,14 @@ def test_backfill_resumes_to_the_same_table(spark, root):
     full = sinks.run_folder(spark, "test-backfill-full")
     jobs.backfill_soc_features(spark, build, days, full, days_per_batch=4)
     resumed = sinks.run_folder(spark, "test-backfill-resumed")
-    first = jobs.backfill_soc_features(spark, build, days, resumed, days_per_batch=4, max_batches=1)
-    assert first == sorted(days)[:4]
+
+    def stops(batch):
+        if batch != sorted(days)[:4]:
+            raise InterruptedError
+        return build(batch)
+
+    with pytest.raises(InterruptedError):
+        jobs.backfill_soc_features(spark, stops, days, resumed, days_per_batch=4)
     second = jobs.backfill_soc_features(spark, build, days, resumed, days_per_batch=4)
     assert second == sorted(days)[4:]
     assert jobs.backfill_soc_features(spark, build, days, resumed, days_per_batch=4) == []
@@ -48,7 +55,38 @@ def test_empty_overwrite_clears_the_partition(spark):
 
 
 def test_partitions_of_foreign_tables_are_never_removed(spark, root):
-    import pytest
-
     with pytest.raises(PermissionError):
         sinks.drop_partitions(spark, root, "pt", ["20260101"])
+
+
+def test_retention_report_outlives_the_cache(spark, root):
+    report = Q.retain_latest_partitions(spark, root)
+    spark.catalog.clearCache()
+    assert report.where("keep").count() == 90
+
+
+def test_a_day_that_became_empty_is_cleared(spark):
+    path = sinks.run_folder(spark, "test-temp-empty-day")
+    rows = [("V", "2026-03-30", 1.0, 2.0, 3, [1.0], "20260330"), ("V", "2026-03-31", 1.0, 2.0, 3, [1.0], "20260331")]
+    daily = spark.createDataFrame(rows, jobs.TEMP_DAILY)
+    jobs.write_temp_daily(daily, path)
+    jobs.write_temp_daily(daily.where("pt = '20260330'"), path, ["20260330", "20260331"])
+    assert [r.pt for r in jobs.read_temp_daily(spark, path).collect()] == ["20260330"]
+
+
+def test_messages_keep_all_but_the_odd_field(spark):
+    """Made-up messages: odd number types, two subsystems, a cut-off text and no object."""
+    def message(soc="50", cells="2", more=""):
+        sub = '{"units":[3700,3701],"cells":' + cells + "}"
+        return '{"Vin":"V","SOC":' + soc + ',"pbpv_data":[' + sub + more + '],"pbpt_data":[{"units":[60],"totalPBProbes":1}]}'
+
+    texts = [message(), message(soc="50.5"), message(cells="2.0"), message(soc='"high"'),
+             message(more=',{"units":[3702],"cells":1}'), message()[:60], "[1, 2]", "no json"]
+    raw = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "rowkey string, json string")
+    path = sinks.run_folder(spark, "test-decode")
+    rows = {(r.rowkey, r.subsystem): r for r in jobs.decode_messages(raw, path).collect()}
+    assert sorted(rows) == [("0", 1), ("1", 1), ("2", 1), ("3", 1), ("4", 1), ("4", 2)]
+    assert [rows[str(i), 1].soc for i in range(5)] == [50, None, 50, None, 50]
+    assert all(rows[str(i), 1].n_cells == 2 and rows[str(i), 1].cell_mv == [3700, 3701] for i in range(5))
+    assert rows["4", 2].cell_mv == [3702] and rows["4", 2].n_probes == 1
+    assert sorted(r.rowkey for r in spark.read.parquet(f"{path}/quarantine").collect()) == ["5", "6", "7"]

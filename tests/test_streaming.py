@@ -1,24 +1,86 @@
-"""Streams restarted on their checkpoint neither repeat nor lose output."""
+"""Streams give the batch result whatever the order and number of micro-batches."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from packwatch.operators import frames as Fr
+from packwatch.plans import jobs
 from packwatch.plans import queries as Q
 from packwatch.sources import sinks
 from packwatch.sources.schemas import VEHICLE_FRAMES
+from packwatch.sources.tables import read_table
 from packwatch.streaming import dedup as Sd
-from packwatch.streaming.sources import stream_table, table_glob
+from packwatch.streaming.days import DayClosingStream
+from packwatch.streaming.sources import stream_table
 from tests.compare import rows_of_spark
 from tests.conftest import data_root
 
 
-def test_dedup_stream_restart_is_exactly_once(spark):
+def bag(df):
+    return sorted(rows_of_spark(df), key=repr)
+
+
+@pytest.fixture(scope="module")
+def arrivals(spark):
+    """A folder to which parts of the frame table can be added, each with
+    frames of every day."""
+    frames = read_table(spark, data_root("sf0.001"), "vehicle_frames")
+    folder = sinks.run_folder(spark, "test-arrivals")
+
+    def arrive(name, parts):
+        chosen = frames.where(F.pmod(F.xxhash64("rowkey"), F.lit(4)).isin(parts))
+        chosen.repartition(len(parts), "vin").write.mode("append").parquet(f"{folder}/{name}")
+        return f"{folder}/{name}"
+
+    return arrive
+
+
+def frame_stream(spark, path):
+    return Fr.day_frames(stream_table(spark, path, VEHICLE_FRAMES, files_per_trigger=1))
+
+
+def test_dedup_over_many_batches_and_a_restart(spark, arrivals):
+    work = sinks.run_folder(spark, "test-stream-dedup")
+    for parts in ([2, 0], [3, 1]):
+        path = arrivals("dedup", parts)
+        Sd.run_stream_dedup(spark, frame_stream(spark, path), f"{work}/out", f"{work}/ck").awaitTermination()
+    assert bag(Sd.current_survivors(spark, f"{work}/out")) == bag(Q.stale_frame_dedup(spark, data_root("sf0.001")))
+
+
+@pytest.mark.parametrize(
+    ("decide", "schema", "batch"),
+    [
+        (Q.decide_rest_segments, jobs.SEGMENTS, Q.rest_segments),
+        (Q.decide_pack_alerts, jobs.ALERTS, Q.pack_voltage_alerts),
+    ],
+)
+def test_days_are_decided_again_when_frames_arrive_late(spark, arrivals, decide, schema, batch):
     root = data_root("sf0.001")
-    work = sinks.run_folder(spark, "test-stream-restart")
-    frames = lambda: Fr.day_frames(stream_table(spark, table_glob(root, "vehicle_frames"), VEHICLE_FRAMES))
-    Sd.run_stream_dedup(spark, frames(), f"{work}/out", f"{work}/ck").awaitTermination()
-    first = sorted(rows_of_spark(Sd.current_survivors(spark, f"{work}/out")), key=repr)
-    Sd.run_stream_dedup(spark, frames(), f"{work}/out", f"{work}/ck").awaitTermination()
-    again = sorted(rows_of_spark(Sd.current_survivors(spark, f"{work}/out")), key=repr)
-    batch = sorted(rows_of_spark(Q.stale_frame_dedup(spark, root)), key=repr)
-    assert first == again == batch
+    work = sinks.run_folder(spark, "test-stream-days")
+    name = f"days-{decide.__name__}"
+    for parts in ([1, 3], [0, 2]):
+        path = arrivals(name, parts)
+        stream = DayClosingStream(spark, work, Q._canonical_schema(spark), decide)
+        stream.start(frame_stream(spark, path)).awaitTermination()
+    stream.finish()
+    expected = batch(spark, root)
+    assert bag(stream.results(schema).select(*expected.columns)) == bag(expected)
+
+
+def test_a_day_that_loses_its_rows_is_replaced(spark):
+    """The made-up decision keeps days with an odd number of frames only."""
+    source = Q._canonical_schema(spark)
+    frames = read_table(spark, data_root("sf0.001"), "vehicle_frames").limit(1)
+    folder = sinks.run_folder(spark, "test-stream-empty")
+    schema = "pt string, n long"
+    odd = lambda df: df.groupBy("pt").agg(F.count("*").alias("n")).where("n % 2 = 1")
+    counts = []
+    for _ in range(2):
+        frames.write.mode("append").parquet(f"{folder}/in")
+        stream = DayClosingStream(spark, f"{folder}/work", source, odd)
+        stream.start(frame_stream(spark, f"{folder}/in")).awaitTermination()
+        stream.finish()
+        counts.append(stream.results(spark.createDataFrame([], schema).schema).count())
+    assert counts == [1, 0]
