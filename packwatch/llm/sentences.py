@@ -66,8 +66,9 @@ def repeated_spans(docs: DataFrame, least_words: int = SPAN_WORDS) -> DataFrame:
     """Spans whose words occur earlier in the corpus, in ``doc_id`` order or
     further up in the same document: ``doc_id``, ``first`` and ``end``.
 
-    Occurrences are counted and their first is found by partial aggregates; a
-    join then marks the others, so no task gathers the copies of a passage.
+    The first occurrence of a span is found by partial aggregates and stored; a
+    join then marks the others.  As both its sides are plain tables, Spark can
+    split what belongs to a passage with very many copies.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +89,8 @@ def repeated_spans(docs: DataFrame, least_words: int = SPAN_WORDS) -> DataFrame:
     spans = materialize(docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(run, schema), "spans")
     place = F.struct("doc_id", "first")
     origins = spans.groupBy("span").agg(F.min(place).alias("origin"), F.max(place).alias("last")).where("origin <> last")
-    return spans.join(origins.select("span", "origin"), "span").where(place != F.col("origin")).select("doc_id", "first", "end")
+    origins = materialize(origins.select("span", "origin"), "origins")
+    return spans.join(origins, "span").where(place != F.col("origin")).select("doc_id", "first", "end")
 
 
 def remove_repeats(docs: DataFrame, least_words: int = SPAN_WORDS) -> DataFrame:
