@@ -100,7 +100,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     carried through and never names a component.
     """
     prints = materialize(fingerprints(docs, shingle), "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
     linked = connected_components(near_links(nodes.where("node IS NOT NULL"), max_bits))
     found = nodes.join(linked, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(found, "fingerprint").select(
