@@ -18,7 +18,9 @@ SYMBOLS = 128
 BORDER, CAPITAL, DIGIT, OTHER = 0, 1, 2, 3
 FIRST_ASCII, FIRST_LETTER, LETTER_GROUPS = 4, 96, 32
 #: Documents are judged as if this much typical text stood beside them.
-PRIOR_CHARS = 40
+PRIOR_CHARS = 100
+#: In a large corpus few n-grams are rare, and the estimate may reach zero; unseen ones need some probability.
+LEAST_DISCOUNT = 0.1
 QUANTILE = 0.99
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -79,7 +81,8 @@ def kneser_ney(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """
     n1, n2, n3, n4 = (max(1, np.count_nonzero(counts == k)) for k in range(1, 5))
     y = n1 / (n1 + 2 * n2)
-    discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
+    discounts = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
+    discounts[1:] = np.clip(discounts[1:], LEAST_DISCOUNT, [1, 2, 3])
     taken = discounts[np.minimum(counts, 3)]
     total = counts.sum(axis=-1, keepdims=True)
     seen = total > 0
