@@ -18,7 +18,7 @@ from packwatch.sources.sinks import materialize
 CAPACITY = 1024
 END_OF_TEXT = 2
 OPEN_BINS = 4096
-PIECES_PER_TASK = 1_000_000
+PIECES_PER_TASK = 25_000
 
 
 class BestFit:
@@ -103,9 +103,9 @@ def token_pieces(
 def pack(pieces: DataFrame, capacity: int = CAPACITY, open_bins: int = OPEN_BINS) -> DataFrame:
     """Give every row of ``pieces`` a ``sequence_id`` and an ``offset`` in it.
 
-    Rows are dealt at random into tasks of about a million, each of which packs
-    its own, longest first: best fit then leaves next to no gaps, and what the
-    last bins of a task leave free is small against its million pieces.  All
+    Rows are dealt at random into tasks of about ``PIECES_PER_TASK``, each of
+    which packs its own, longest first: best fit then leaves next to no gaps,
+    and what the last bins of a task leave free is small against all others.  All
     other columns are carried along.  ``length`` must be between 1 and
     ``capacity``; an empty input gives an empty result.
     """
