@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from packwatch.plans.broadcast import small_side
+
 PAGES_PER_WRAPPER = 256
 #: With fewer pages than this, equal text does not show what belongs to the template.
 LEAST_PAGES = 3
@@ -231,7 +233,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]*:?//([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     large = pages.groupBy("host").count().where(F.col("count") > PAGES_PER_WRAPPER)
-    groups = large.select("host", F.ceil(F.col("count") / PAGES_PER_WRAPPER).alias("groups"))
+    groups = small_side(large.select("host", F.ceil(F.col("count") / PAGES_PER_WRAPPER).alias("groups")))
     schema = T.StructType([*pages.select("page_id", "url").schema, T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
 
     def run(table: pa.Table) -> pa.Table:
@@ -242,6 +244,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     return (
         pages.join(groups, "host", "left")
         .withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1))))
+        .repartition("host", "part")  # a join on hosts would leave all parts of one in a task
         .groupBy("host", "part")
         .applyInArrow(run, schema)
     )
