@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from packwatch.llm.batches import text_slices
+from packwatch.plans.broadcast import small_side
+from packwatch.sources.sinks import materialize
 
 BUCKETS = 1 << 15
 CENTROIDS = 4
@@ -76,6 +78,7 @@ def train(
     """
     known = docs.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     shares = known.groupBy("lang").agg(F.least(F.lit(1.0), texts_per_language / F.count("*")).alias("share"))
+    shares = small_side(materialize(shares, "shares"))  # so that only the sample is dealt by language
     chance = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 20)) / (1 << 20)
     sample = known.withColumn("chance", chance).join(shares, "lang").where("chance < share").select("lang", "text")
     rows = sample.groupBy("lang").applyInArrow(
