@@ -80,7 +80,7 @@ def token_pieces(
     )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(ranks.value).encode_ordinary
+        encode = tokenizer(ranks.value)
         for rows, texts in text_slices(batches):
             row, pieces, tokens = [], [], []
             for at, text in enumerate(texts):

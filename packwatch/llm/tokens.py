@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from collections.abc import Callable
 
 import tiktoken
 
@@ -11,9 +13,29 @@ import tiktoken
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def tokenizer(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    """An encoding without special tokens: their names are text like any other."""
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+#: White space that would exhaust the look-ahead of ``SPLIT``.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def tokenizer(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """A function from text to ids, without special tokens: their names are
+    text like any other."""
+
+    def encoder(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    ordinary = encoder(SPLIT)
+
+    def encode(text: str) -> list[int]:
+        ids, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The last character before a word is split with that word.
+            end = run.end() - (run.end() < len(text))
+            ids += ordinary(text[start : run.start()]) + encoder(r"\s+")(text[run.start() : end])
+            start = end
+        return ids + ordinary(text[start:]) if start else ordinary(text)
+
+    return encode
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

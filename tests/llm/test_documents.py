@@ -6,6 +6,8 @@ import io
 import zlib
 from collections import defaultdict
 
+from tokenizers import Tokenizer
+
 from packwatch.llm.fingerprints import chunk_sets, containment, fingerprint, pack_chunks, share_contained
 from packwatch.llm.packing import BestFit, packed_documents
 from packwatch.llm.pages import extract_all, main_text
@@ -47,7 +49,7 @@ def test_damaged_archives_are_noticed():
 
 def test_packing_places_every_token_once(spark):
     texts = [invented(s, 40 * s) for s in range(30)] + [None, "", "don't <|endoftext|>"]
-    encode = tokenizer(read_ranks(vocabulary_path())).encode_ordinary
+    encode = tokenizer(read_ranks(vocabulary_path()))
     tokens, bins = defaultdict(list), defaultdict(list)
     for r in packed_documents(documents(spark, texts)).collect():
         tokens[r.doc_id].append((r.start, r.ids))
@@ -63,6 +65,14 @@ def test_packing_places_every_token_once(spark):
     assert len(bins) <= 1.05 * sum(n for pieces in bins.values() for _, n in pieces) / 1024 + 1
 
 
+def test_very_long_white_space_is_tokenized_like_any_other():
+    expected = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    encode = tokenizer(read_ranks(vocabulary_path()))
+    space = " \n\u3000" * 400_000
+    for text in (f"one{space}two", f"{space}\n", f"a{space} b{space}\tc", "a  b "):
+        assert encode(text) == expected.encode(text, add_special_tokens=False).ids
+
+
 def test_the_fullest_bin_closes_first():
     bins = BestFit(10, open_bins=2)
     assert [bins.place(n) for n in (6, 7, 5, 4, 3)] == [(0, 0), (1, 0), (2, 0), (0, 6), (2, 5)]
