@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from packwatch.operators import onset as On
 from packwatch.operators import rules as Ru
 from packwatch.operators import series as Se
+from packwatch.operators.maintenance import soc_alert_rows
 from packwatch.operators.screening import day_text
 from packwatch.operators.series import CELL_KEYS
 from packwatch.sources import sinks
@@ -111,5 +112,5 @@ def soc_alert_details(diagnosis: DataFrame, locations: DataFrame, as_of: str,
 
 
 def soc_alerts(details: DataFrame) -> DataFrame:
-    """Alert rows: detail rows without recovered cells (level 4)."""
-    return details.where(F.coalesce(F.col("level") != 4, F.lit(True)))
+    """Alerts in the layout of all sources: details without recovered cells (level 4)."""
+    return soc_alert_rows(details.where(F.coalesce(F.col("level") != 4, F.lit(True))))

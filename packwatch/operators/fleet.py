@@ -83,6 +83,19 @@ def highlight_cells(history: DataFrame, limit: float = 5.0) -> DataFrame:
     return marked.where(keep).select("vin", "cell", "max_value", "mean_abs")
 
 
+def weak_cell_positions(history: DataFrame, snapshot: DataFrame, limit: float = 5.0) -> DataFrame:
+    """Per pack type and cell position, the vehicles seen there and those that
+    ever drifted above ``limit``.  Vehicles without a known pack type form one
+    group.  Each vehicle is reduced to its worst value per position first."""
+    cells = history.select("vin", F.posexplode("delta_soc").alias("at", "value")).where("value IS NOT NULL")
+    worst = cells.groupBy("vin", (F.col("at") + 1).alias("cell")).agg(F.max("value").alias("worst"))
+    drifting = F.count_if(F.col("worst") > limit)
+    return worst.join(snapshot.select("vin", "pkg_type"), "vin", "left").groupBy("pkg_type", "cell").agg(
+        F.count("*").alias("vehicles"), drifting.alias("drifting"), (drifting / F.count("*")).alias("drifting_share"),
+        F.max("worst").alias("worst"),
+    )
+
+
 def chart_series(history: DataFrame, highlights: DataFrame) -> DataFrame:
     """Long chart table of daily per-cell values with highlighted cells marked,
     sorted by vin, date, start mileage and cell."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packwatch.sources.schemas import PROBE_COLUMNS
@@ -52,6 +52,30 @@ def soc_candidate_screen(history: DataFrame, as_of: str, **kw) -> DataFrame:
     )
 
 
+def soc_screen_replay(
+    history: DataFrame, as_of: str, lookback_days: int = 43, min_diff: float = 5.0, strong_diff: float = 10.0,
+    min_rows: int = 3,
+) -> DataFrame:
+    """The vehicles that :func:`soc_candidate_screen` would have picked on each
+    day up to ``as_of``, and whether the day before did not pick them.
+
+    A row counts on the ``lookback_days`` days after its own.  Only rows with a
+    high deviation matter, and these are summed up per vehicle and day before
+    they are spread over the days on which they count.
+    """
+    high = scan_history(history, as_of).withColumn("maxDiff", F.array_max("delta_soc")).where(F.col("maxDiff") >= min_diff)
+    daily = high.distinct().groupBy("vin", F.try_to_date("pt", "yyyyMMdd").alias("day")).agg(
+        F.count("*").alias("n"), F.max("maxDiff").alias("top")
+    )
+    until = F.least(F.date_add("day", lookback_days), F.lit(as_of).cast("date"))
+    spread = daily.where("day IS NOT NULL").select("vin", "n", "top", F.explode(F.sequence(F.date_add("day", 1), until)).alias("as_of"))
+    picked = spread.groupBy("as_of", "vin").agg(F.sum("n").alias("recent_rows"), F.max("top").alias("worst")).where(
+        (F.col("recent_rows") >= min_rows) | (F.col("worst") >= strong_diff)
+    )
+    before = F.lag("as_of").over(Window.partitionBy("vin").orderBy("as_of"))
+    return picked.withColumn("is_new", F.coalesce(before != F.date_sub("as_of", 1), F.lit(True)))
+
+
 def temp_max_diff() -> Column:
     """Largest absolute probe deviation among avg1..avg16, NULLs ignored."""
     return F.greatest(*[F.abs(F.col(c)) for c in PROBE_COLUMNS])

@@ -32,7 +32,7 @@ def pack_voltage_alerts(
     high = F.array_min("cell_mv") >= OVER_MV
     day = clean.groupBy("vin", "pt", "day").agg(
         F.count(F.lit(1)).alias("total"),
-        F.max_by("mileage_km", "rowkey").alias("mileage_km"),
+        F.max_by(F.struct("mileage_km", "car_type", "pkg_type", "model"), "rowkey").alias("last"),
         F.count(F.when(low, 1)).alias("n_under"),
         F.count(F.when(high, 1)).alias("n_over"),
     )
@@ -40,16 +40,16 @@ def pack_voltage_alerts(
         F.struct(F.lit("under_voltage").alias("fault"), F.col("n_under").alias("frames")),
         F.struct(F.lit("over_voltage").alias("fault"), F.col("n_over").alias("frames")),
     )
-    rows = day.select("vin", "pt", "day", "total", "mileage_km", F.explode(faults).alias("f"))
+    rows = day.select("vin", "pt", "day", "total", "last", F.explode(faults).alias("f"))
     rows = rows.select(
         "vin", "pt", "day", F.col("f.fault").alias("fault"), F.col("f.frames").alias("frames"),
-        (F.col("f.frames") / F.col("total")).alias("share"), "mileage_km",
+        (F.col("f.frames") / F.col("total")).alias("share"), "last.*",
     )
     rows = rows.where((F.col("frames") >= min_frames) & (F.col("share") >= min_share))
     return rows.select(
         "vin", "day", "fault", "frames", "share", "mileage_km",
         F.lit(3).alias("warn_level"), F.lit(18).alias("warn_kind"),
-        F.lit("PACK").alias("abnormal_units"), "pt",
+        F.lit("PACK").alias("abnormal_units"), "car_type", "pkg_type", "model", "pt",
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from packwatch.sources import sinks
@@ -83,6 +84,13 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_partitioned(spark, path, ALERTS)
 
 
+def write_battery_alerts(alerts: dict[str, DataFrame], path: str) -> None:
+    """Write alerts by source to one table partitioned by ``pt`` and ``source``.
+    A rerun replaces the days of its own sources and touches no others."""
+    for source, rows in alerts.items():
+        sinks.overwrite_dynamic(rows.withColumn("source", F.lit(source)), path, ["pt", "source"])
+
+
 CANDIDATES = T.StructType(
     [f for f in SOC_HISTORY.fields if f.name != "pt"]
     + [T.StructField("maxDiff", T.DoubleType()), T.StructField("pt", T.StringType())]
@@ -92,8 +100,6 @@ CANDIDATES = T.StructType(
 def write_candidates(candidates: DataFrame, path: str, as_of: str) -> None:
     """Overwrite the candidate partition ``pt = as_of``; an empty screen still
     clears that partition."""
-    from pyspark.sql import functions as F
-
     day = as_of.replace("-", "")
     rows = sinks.with_schema(candidates.withColumn("pt", F.lit(day)), CANDIDATES)
     sinks.overwrite_partition(rows, path, "pt", day)
@@ -118,8 +124,6 @@ TEMP_CANDIDATES = T.StructType(
 
 def write_temp_candidates(candidates: DataFrame, path: str, as_of: str) -> None:
     """Overwrite the temperature candidate partition ``pt = as_of``."""
-    from pyspark.sql import functions as F
-
     day = as_of.replace("-", "")
     rows = sinks.with_schema(candidates.withColumn("pt", F.lit(day)), TEMP_CANDIDATES)
     sinks.overwrite_partition(rows, path, "pt", day)
@@ -148,8 +152,6 @@ TEMP_ALERTS = T.StructType(
 
 def write_temp_alerts(alerts: DataFrame, path: str, warn_date: str) -> None:
     """Overwrite the alert partition ``pt = warn_date`` (also when empty)."""
-    from pyspark.sql import functions as F
-
     day = warn_date.replace("-", "")
     rows = sinks.with_schema(alerts.withColumn("pt", F.lit(day)), TEMP_ALERTS)
     sinks.overwrite_partition(rows, path, "pt", day)
@@ -176,8 +178,6 @@ def retain_latest_partitions(spark: SparkSession, history: DataFrame, path: str,
 
 def export_resistance_csv(daily: DataFrame, path: str) -> str:
     """Append one CSV folder (header row, columns U1..UN) for this run."""
-    from pyspark.sql import functions as F
-
     from packwatch.operators.resistance import wide_cells
 
     widest = daily.agg(F.max(F.size("delta_r")).alias("n")).first()["n"] or 0

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packwatch.functions.curves import curve_table
+from packwatch.operators import charging as Ch
 from packwatch.operators import current as Cu
 from packwatch.operators import diagnosis as Dg
 from packwatch.operators import fleet as Fl
 from packwatch.operators import frames as Fr
 from packwatch.operators import resistance as Re
+from packwatch.operators import maintenance as Ma
 from packwatch.operators import onset as On
 from packwatch.operators import rules as Ru
 from packwatch.operators import screening as Sc
@@ -185,6 +187,11 @@ def charge_throughput(spark: SparkSession, root: str) -> DataFrame:
     return Cu.charge_throughput(_distinct_frames(spark, root), read_table(spark, root, "model_rules"))
 
 
+def charge_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Charging sessions, the charge taken in and the capacity it implies."""
+    return Ch.charge_sessions(_distinct_frames(spark, root))
+
+
 def coulomb_shifted_soc(spark: SparkSession, root: str) -> DataFrame:
     frames = _frames(spark, root)
     seg = So.segment_frames(Fr.soc_clean_frames(frames))
@@ -218,6 +225,16 @@ def soc_candidate_screen(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_candidates(spark, path).drop("pt")
 
 
+def soc_screen_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Which vehicles the screen would have picked on every past day."""
+    return Sc.soc_screen_replay(read_table(spark, root, "soc_history"), AS_OF)
+
+
+def weak_cell_positions(spark: SparkSession, root: str) -> DataFrame:
+    """How many vehicles of each pack type drift at each cell position."""
+    return Fl.weak_cell_positions(read_table(spark, root, "soc_history"), latest_vehicle_snapshot(spark, root))
+
+
 def vehicle_enrichment(spark: SparkSession, root: str) -> DataFrame:
     return Sc.vehicle_enrichment(_candidates(spark, root), read_table(spark, root, "vehicle_info"))
 
@@ -549,6 +566,32 @@ def soc_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(alerts.schema).parquet(f"{alert_path}/pt={AS_OF.replace('-', '')}")
 
 
+def battery_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """SOC, temperature and pack-voltage alerts in one table."""
+    from packwatch.plans import jobs
+
+    info, day = read_table(spark, root, "vehicle_info"), F.lit(AS_OF.replace("-", ""))
+    trend = sinks.materialize(_temp_trend(spark, root))
+    alerts = {
+        "soc": Dg.soc_alerts(_soc_details(spark, root)).withColumn("pt", day),
+        "temperature": Ma.temp_alert_rows(Tt.temp_alerts(trend, info, WARN_DATE), trend).withColumn("pt", day),
+        "voltage": Ma.pack_alert_rows(_pack_alerts(spark, root)),
+    }
+    path = sinks.run_folder(spark, "battery_alerts")
+    jobs.write_battery_alerts(alerts, path)
+    return sinks.read_partitioned(spark, path, alerts["soc"].schema)
+
+
+def vehicle_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """All findings on each vehicle of the current fleet, and who needs repair now."""
+    diagnosis = sinks.materialize(soc_diagnosis(spark, root))
+    details = Dg.soc_alert_details(diagnosis, read_table(spark, root, "vehicle_locations"), AS_OF)
+    return Ma.vehicle_health(
+        latest_vehicle_snapshot(spark, root), Dg.soc_alerts(details), diagnosis, temp_alerts(spark, root),
+        _pack_alerts(spark, root), _frames(spark, root), AS_OF,
+    )
+
+
 # ------------------------------------------------------- backfill and merge
 
 MERGE_FROM, MERGE_TO = "2025-12-02", "2026-03-31"

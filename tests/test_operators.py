@@ -42,8 +42,9 @@ def frames_df(spark, rows):
         T.StructField("mileage_km", T.DoubleType()), T.StructField("car_type", T.StringType()),
         T.StructField("model", T.StringType()), T.StructField("pt", T.StringType()),
         T.StructField("min_v", T.DoubleType()), T.StructField("max_v", T.DoubleType()),
+        T.StructField("pkg_type", T.StringType()),
     ])
-    base = dict(vin="V1", current_a=0.0, mileage_km=10.0, car_type="T1", model="M1", pt="20240101",
+    base = dict(vin="V1", current_a=0.0, mileage_km=10.0, car_type="T1", pkg_type="P1", model="M1", pt="20240101",
                 cell_mv=[3600.0, 3610.0],
                 day=DAY, min_v=3.0, max_v=4.0)
     out = []
