@@ -30,18 +30,19 @@ def screen(
     (``as_of - lookback_days <= pt < as_of``) with ``maxDiff >= min_diff`` number
     at least ``min_rows``, or include one with ``maxDiff >= strong_diff``.
 
-    The per-vehicle verdict is a two-phase aggregate (partial per task, so a
-    vehicle holding a large share of rows costs no single task more than its
-    share of the input), and the screened vehicle list is semi-joined back.
+    The verdict looks at recent high rows alone and is a two-phase aggregate,
+    so a vehicle holding a large share of rows costs no single task more than
+    its share of the input.  Repeats are removed from the history of screened
+    vehicles only, not from that of the whole fleet.
     """
-    rows = scan_history(history, as_of).distinct().withColumn("maxDiff", max_diff)
+    rows = scan_history(history, as_of).withColumn("maxDiff", max_diff)
     start = day_text(as_of, lookback_days)
-    recent = rows.where((F.col("pt") >= start) & (F.col("maxDiff") >= min_diff))
+    recent = rows.where((F.col("pt") >= start) & (F.col("maxDiff") >= min_diff)).distinct()
     verdict = recent.groupBy("vin").agg(
         F.count(F.lit(1)).alias("_n"), F.max("maxDiff").alias("_top")
     )
     screened = verdict.where((F.col("_n") >= min_rows) | (F.col("_top") >= strong_diff)).select("vin")
-    return rows.join(screened, "vin", "left_semi")
+    return rows.join(screened, "vin", "left_semi").distinct()
 
 
 def soc_candidate_screen(history: DataFrame, as_of: str, **kw) -> DataFrame:

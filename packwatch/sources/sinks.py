@@ -34,9 +34,13 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def overwrite_dynamic(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; others are untouched."""
+    """Replace exactly the partitions present in ``df``; others are untouched.
+
+    Rows are gathered by partition first, so that each gets few files; Spark
+    splits those too large for one task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *map(F.col, partition_cols)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)

@@ -54,6 +54,13 @@ def test_empty_overwrite_clears_the_partition(spark):
     assert sinks.read_partitioned(spark, path, SOC_HISTORY).count() == 0
 
 
+def test_a_partition_gets_few_files(spark):
+    path = sinks.run_folder(spark, "test-files")
+    sinks.overwrite_dynamic(spark.range(0, 1000, 1, 8).selectExpr("id", "id % 3 AS pt"), path, ["pt"])
+    written = spark.read.parquet(path)
+    assert (written.count(), len(written.inputFiles())) == (1000, 3)
+
+
 def test_partitions_of_foreign_tables_are_never_removed(spark, root):
     with pytest.raises(PermissionError):
         sinks.drop_partitions(spark, root, "pt", ["20260101"])
