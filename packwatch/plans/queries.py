@@ -579,7 +579,7 @@ def battery_alerts(spark: SparkSession, root: str) -> DataFrame:
     }
     path = sinks.run_folder(spark, "battery_alerts")
     jobs.write_battery_alerts(alerts, path)
-    return sinks.read_partitioned(spark, path, alerts["soc"].schema)
+    return sinks.read_partitioned(spark, path, alerts["soc"].schema).select(*Ma.ALERT_COLUMNS, "pt")
 
 
 def vehicle_health_report(spark: SparkSession, root: str) -> DataFrame:

@@ -74,7 +74,8 @@ def test_vehicle_health(spark):
 def test_alert_table_holds_every_source_once(spark):
     root = data_root("sf0.001")
     counts = [q(spark, root).count() for q in (queries.soc_alerts, queries.temp_alerts, queries.pack_voltage_alerts)]
-    assert queries.battery_alerts(spark, root).count() == sum(counts) > 0
+    alerts = queries.battery_alerts(spark, root)
+    assert alerts.columns == [*Ma.ALERT_COLUMNS, "pt"] and alerts.count() == sum(counts) > 0
 
 
 def test_alert_reruns_replace_their_own_source(spark):
