@@ -2,153 +2,208 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from packwatch.llm.batches import text_slices
 from packwatch.plans.broadcast import small_side
-
-SYMBOLS = 128
-BORDER, CAPITAL, DIGIT, OTHER = 0, 1, 2, 3
-FIRST_ASCII, FIRST_LETTER, LETTER_GROUPS = 4, 96, 32
-#: Documents are judged as if this much typical text stood beside them.
-PRIOR_CHARS = 100
-#: In a large corpus few n-grams are rare, and the estimate may reach zero; unseen ones need some probability.
+from packwatch.sources.sinks import materialize
+
+#: Scripts that put no space between words; each of their letters is a word.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+#: Words as they are written, and runs of other signs.
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+|[^\w\s]+")
+START, END = (xxhash.xxh3_64_intdigest(border) for border in (b"\n<", b"\n>"))
+#: Small corpora may give an estimate of zero; unseen n-grams need some probability.
 LEAST_DISCOUNT = 0.1
+#: One in so many trusted texts is not counted, but shows what unknown good text scores.
+HELD_OUT = 5
 QUANTILE = 0.99
+#: N-grams with more than this share of all counts are looked up in place; there can be few of them.
+COMMON_SHARE = 1e-6
 MAX_BROADCAST_IDS = 1_000_000
 
 
 class QualityModel(NamedTuple):
-    """Negative logarithm of the probability of every trigram, and its mean."""
+    """What each n-gram adds to the log-probability of a text: ``gram``,
+    ``weight`` and its count ``n``.  Every word starts from ``unknown``."""
 
-    costs: np.ndarray
-    typical: float
+    weights: DataFrame
+    unknown: float
+    words: int
 
 
-def _symbol(code: int) -> int:
-    char = chr(code)
-    if char.isupper():
-        return CAPITAL
-    if char.isdigit():
-        return DIGIT
-    if code < 128:
-        return FIRST_ASCII + (code - 32 if code >= 65 else max(code - 31, 0)) if code > 31 or char == "\n" else OTHER
-    return FIRST_LETTER + code % LETTER_GROUPS if char.isalpha() else OTHER
+def joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams from those of their contexts and last words."""
+    return (context << np.uint64(1) | context >> np.uint64(63)) ^ word
 
 
-#: Symbols of the characters up to the last Latin letter.
-LATIN = np.array([_symbol(code) for code in range(0x250)], np.int32)
+def _joined(context: str, word: str) -> Column:
+    return F.expr(f"(shiftleft({context}, 1) | shiftrightunsigned({context}, 63)) ^ {word}")
 
 
-def trigrams(text: str) -> np.ndarray:
-    """Numbers below ``SYMBOLS`` cubed for all runs of three characters, with a
-    border at both ends.  Capitals count alike, and so do digits, rare signs
-    and groups of letters beyond ASCII, which bounds the model's size."""
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    symbols = np.full(len(codes) + 3, BORDER, np.int32)
-    symbols[2:-1] = np.where(codes < len(LATIN), LATIN[np.minimum(codes, len(LATIN) - 1)], FIRST_LETTER + codes % LETTER_GROUPS)
-    return (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
+def hashes_of(text: str, known: dict[str, int]) -> np.ndarray:
+    """Hashes of a text's words between two starts and an end."""
+    found = [START, START]
+    for word in WORD.findall(text):
+        if word not in known:
+            known[word] = xxhash.xxh3_64_intdigest(word.encode())
+        found.append(known[word])
+    return np.array([*found, END], np.uint64)
 
 
 def count_trigrams(docs: DataFrame) -> DataFrame:
-    """``trigram`` and its count ``n`` over all texts, summed within each task
-    before the counts are sharded by trigram."""
+    """Counts ``n`` of all trigrams: the hashes of the first two words
+    (``pair``), of the ``middle`` and of the last ``word``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SYMBOLS**3, np.int64)
         for _, texts in text_slices(batches):
-            for text in filter(None, texts):
-                np.add.at(counts, trigrams(text.decode()), 1)
-        found = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(found), pa.array(counts[found])], ["trigram", "n"])
+            known: dict[str, int] = {}
+            words = [hashes_of(text.decode(), known) for text in texts if text.strip()]
+            if words:
+                pair, middle, last = (np.concatenate(c) for c in zip(*((joined(w[:-2], w[1:-1]), w[1:-1], w[2:]) for w in words), strict=True))
+                _, at, n = np.unique(joined(pair, last), return_index=True, return_counts=True)
+                yield pa.record_batch([*(pa.array(c[at].view(np.int64)) for c in (pair, middle, last)), pa.array(n)], ["pair", "middle", "word", "n"])
+
+    found = docs.select("text").mapInArrow(run, "pair long, middle long, word long, n long")
+    return found.groupBy("pair", "middle", "word").agg(F.sum("n").alias("n"))
+
+
+def discounted(counts: DataFrame) -> DataFrame:
+    """Add to counts ``n`` of one order what Kneser-Ney smoothing has ``taken``
+    of each: a discount for counts of one, two and more, which follows from how
+    many n-grams occur one to four times."""
+    found = {row.n: row["count"] for row in counts.where("n <= 4").groupBy("n").count().collect()}
+    n1, n2, n3, n4 = (found.get(n, 1) for n in range(1, 5))
+    y = n1 / (n1 + 2 * n2)
+    one, two, more = (
+        float(np.clip(k - (k + 1) * y * after / n, LEAST_DISCOUNT, k)) for k, n, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))
+    )
+    return counts.withColumn("taken", F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more))
 
-    return docs.select("text").mapInArrow(run, "trigram long, n long").groupBy("trigram").agg(F.sum("n").alias("n"))
 
+def _with_gain(counts: DataFrame, total: Column, unseen: Column) -> DataFrame:
+    """The probability ``p`` of each n-gram, and the ``gain`` of its logarithm
+    over that of an ``unseen`` n-gram with the same ending."""
+    p = (F.col("n") - F.col("taken")) / total + unseen
+    return counts.select("gram", "n", p.alias("p"), F.log(p / unseen).alias("gain"))
 
-def kneser_ney(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Interpolated modified Kneser-Ney probabilities of one order.
 
-    ``counts`` has the last symbol in its last axis; ``lower`` holds the
-    probabilities of the next lower order.  Three discounts for counts of one,
-    two and more follow from how many n-grams occur one to four times.
+def interpolate(counts: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Probabilities of n-grams from their counts and the next lower order.
+
+    ``counts`` has ``gram``, its ``context``, its ``ending`` (the n-gram without
+    the first word) and ``n``; ``lower`` has the probability ``p`` of every
+    ending as ``gram``.  Returns the n-grams with their gains, and the contexts
+    with the logarithm of the share that they leave to unseen n-grams.
     """
-    n1, n2, n3, n4 = (max(1, np.count_nonzero(counts == k)) for k in range(1, 5))
-    y = n1 / (n1 + 2 * n2)
-    discounts = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
-    discounts[1:] = np.clip(discounts[1:], LEAST_DISCOUNT, [1, 2, 3])
-    taken = discounts[np.minimum(counts, 3)]
-    total = counts.sum(axis=-1, keepdims=True)
-    seen = total > 0
-    spare = np.where(seen, taken.sum(axis=-1, keepdims=True) / np.where(seen, total, 1), 1)
-    return (counts - taken) / np.where(seen, total, 1) + spare * lower
+    counts = discounted(counts)
+    contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("spare"))
+    lower = lower.select(F.col("gram").alias("ending"), F.col("p").alias("lower"))
+    grams = _with_gain(counts.join(contexts, "context").join(lower, "ending"), F.col("total"), F.col("spare") * F.col("lower"))
+    return grams, contexts.select(F.col("context").alias("gram"), F.col("total").alias("n"), F.log("spare").alias("gain"))
 
 
 def train(trusted: DataFrame) -> QualityModel:
-    """A model of the texts of ``trusted``.
+    """A model of the words, pairs and trigrams of all texts of ``trusted``.
 
-    The table has ``SYMBOLS`` cubed entries (8 MB) whatever the amount of text.
-    Without any text, all characters are equally likely.
+    A word's log-probability is that of an unknown word, plus the gain of each
+    known n-gram that ends with it, plus the logarithm of what each context
+    before it leaves to unseen n-grams.  A text's score is therefore a sum over
+    its n-grams, each with a weight of its own.
     """
-    counts = np.zeros(SYMBOLS**3, np.int64)
-    for row in count_trigrams(trusted).toLocalIterator():
-        counts[row.trigram] = row.n
-    counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    pairs = np.count_nonzero(counts, axis=0)
-    single = kneser_ney(np.count_nonzero(pairs, axis=0), np.full(SYMBOLS, 1 / SYMBOLS))
-    costs = -np.log(kneser_ney(counts, kneser_ney(pairs, single)))
-    return QualityModel(costs.astype(np.float32).ravel(), float((costs * counts).sum() / max(1, counts.sum())))
-
-
-def perplexity(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add to every row the ``perplexity`` of its whole text per character.
-
-    ``PRIOR_CHARS`` of typical cost are averaged in, as a few words alone say
-    little.  NULL for texts without any character but white space.
+    trigrams = materialize(count_trigrams(trusted), "trigrams")
+    pairs = materialize(trigrams.groupBy("middle", "word").agg(F.count("*").alias("n")), "pairs")
+    words = discounted(materialize(pairs.groupBy(F.col("word").alias("gram")).agg(F.count("*").alias("n")), "words"))
+    size, total, taken = words.agg(F.count("*"), F.sum("n"), F.sum("taken")).first()
+    unseen = taken / total / (size + 1) if size else 1.0
+    words = _with_gain(words, F.lit(total), F.lit(unseen))
+    pair, ending = _joined("middle", "word"), F.col("word")
+    pairs, after_words = interpolate(pairs.select(pair.alias("gram"), F.col("middle").alias("context"), ending.alias("ending"), "n"), words)
+    pairs = materialize(pairs, "pair-gains")
+    whole = trigrams.select(_joined("pair", "word").alias("gram"), F.col("pair").alias("context"), pair.alias("ending"), "n")
+    whole, after_pairs = interpolate(whole, pairs)
+    parts = [part.select("gram", "n", "gain") for part in (words, pairs, whole, after_words, after_pairs)]
+    weights = reduce(DataFrame.union, parts).groupBy("gram").agg(F.sum("gain").alias("weight"), F.max("n").alias("n"))
+    return QualityModel(materialize(weights, "weights"), float(np.log(unseen)), trigrams.agg(F.sum("n")).first()[0] or 0)
+
+
+def perplexities(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The ``perplexity`` per word of every different text, by ``text_id``, its
+    hash.  Blank texts have none.
+
+    Each text is reduced to its distinct n-grams with their counts, and these
+    are joined with the model's weights.  The few very common n-grams are added
+    up before, so that none of them gathers a row of every text in one task.
     """
-    names = [name for name in docs.columns if name != "perplexity"]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    often = F.col("n") > COMMON_SHARE * model.words
+    common = model.weights.where(often).select("gram", "weight").orderBy("gram").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(column.to_numpy() for column in common.columns))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
-            costs, typical = shared.value
-            found: list[float | None] = []
-            for text in texts:
-                own = costs[trigrams(text.decode())]
-                mean = (own.sum(dtype=float) + PRIOR_CHARS * typical) / (len(own) + PRIOR_CHARS)
-                found.append(float(np.exp(mean)) if text.strip() else None)
-            yield pa.record_batch([*(rows.column(name) for name in names), pa.array(found, pa.float64())], schema.names)
-
-    schema = T.StructType([*(docs.schema[name] for name in names), T.StructField("perplexity", T.DoubleType())])
-    return docs.select(names).mapInArrow(run, schema)
+            grams, weights = shared.value
+            known: dict[str, int] = {}
+            ids, found = rows.column("text_id").to_numpy(), []
+            for text_id, text in zip(ids, texts, strict=True):
+                if not text.strip():
+                    continue
+                words = hashes_of(text.decode(), known)
+                pairs = joined(words[:-1], words[1:])
+                own, n = np.unique(np.concatenate([words[1:], pairs, joined(pairs[:-1], words[2:])]).view(np.int64), return_counts=True)
+                at = np.minimum(np.searchsorted(grams, own), max(0, len(grams) - 1))
+                hit = grams[at] == own if len(grams) else np.zeros(len(own), bool)
+                score = float((weights[at[hit]] * n[hit]).sum()) if len(grams) else 0.0
+                rest = np.count_nonzero(~hit)
+                found.append((np.r_[text_id, own[~hit]], np.full(rest + 1, text_id), np.r_[len(words) - 2, n[~hit]], np.r_[score, np.full(rest, np.nan)]))
+            if found:
+                gram, text_id, n, score = map(np.concatenate, zip(*found, strict=True))
+                yield pa.record_batch([pa.array(gram), pa.array(text_id), pa.array(n.astype(np.int32)), pa.array(score, from_pandas=True)], names)
+
+    names = ["gram", "text_id", "n", "score"]
+    grams = docs.select(F.xxhash64("text").alias("text_id"), "text").mapInArrow(run, "gram long, text_id long, n int, score double")
+    # Copies of a text add to both sums alike.
+    total = F.sum(F.coalesce("score", F.col("n") * F.col("weight"), F.lit(0.0)))
+    words = F.sum(F.when(F.col("score").isNotNull(), F.col("n")))
+    return (
+        grams.join(model.weights.where(~often).select("gram", "weight"), "gram", "left")
+        .groupBy("text_id")
+        .agg(F.exp(-total / words - model.unknown).alias("perplexity"))
+    )
 
 
 def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Add ``perplexity``, its ``limit`` and ``accepted`` to every document.
 
-    ``trusted`` lists the ``doc_id`` of texts known to be good.  A model of all
-    of them scores every document.  Their own scores give each language its
-    limit: as far above the median again as the ``QUANTILE`` is, on a
-    logarithmic scale, which leaves unusual good text alone.  A language without trusted texts, or a
-    NULL one, gets the limit of all together.  Texts that are NULL or blank are
-    rejected; without any trusted text all others are accepted.
+    ``trusted`` lists the ``doc_id`` of texts known to be good.  A model of them
+    scores every document.  One in ``HELD_OUT`` of them is not counted in the
+    model; the ``QUANTILE`` of these texts' scores is the limit of their
+    language.  A language without such texts, or a NULL one, gets the limit of
+    all together.  Texts that are NULL or blank are rejected; without any such
+    text all others are accepted.
     """
     names = [name for name in docs.columns if name not in ("perplexity", "limit", "accepted")]
     docs = docs.select(names)
     trusted = small_side(trusted.select("doc_id").where("doc_id IS NOT NULL").distinct(), MAX_BROADCAST_IDS)
-    model = train(docs.join(trusted, "doc_id", "left_semi"))
-    middle, high = (F.percentile_approx("perplexity", q, 10_000) for q in (0.5, QUANTILE))
-    known = perplexity(docs.select("doc_id", "lang", "text").join(trusted, "doc_id", "left_semi"), model)
-    limits = known.select("lang", "perplexity").rollup("lang").agg((high * high / middle).alias("limit"), F.grouping("lang").alias("is_all"))
+    good = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("text_id")).join(trusted, "doc_id", "left_semi")
+    held_out = F.pmod("text_id", F.lit(HELD_OUT)) == 0
+    scores = materialize(perplexities(docs, train(good.where(~held_out))), "perplexities")
+    scores = small_side(scores, MAX_BROADCAST_IDS)
+    limits = good.where(held_out).join(scores, "text_id").rollup("lang").agg(
+        F.percentile_approx("perplexity", QUANTILE, 10_000).alias("limit"), F.grouping("lang").alias("is_all")
+    )
     rows = {(None if row.is_all else row.lang): row.limit for row in limits.where("is_all = 1 OR lang IS NOT NULL").collect()}
     overall = rows.pop(None, None) or float("inf")
     limit = F.lit(overall)
     for lang, own in rows.items():
         limit = F.when(F.col("lang") == lang, F.lit(own or overall)).otherwise(limit)
-    return perplexity(docs, model).withColumn("limit", limit).withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)))
+    scored = docs.withColumn("text_id", F.xxhash64("text")).join(scores, "text_id", "left").select(*names, "perplexity")
+    return scored.withColumn("limit", limit).withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,18 @@ def test_quality_keeps_good_text_and_rejects_junk(spark, docs):
     assert kept[1] > 0.99 and kept[0] < 0.25
 
 
+def test_quality_of_unknown_words_in_usual_letters(spark):
+    """Made-up texts; the bad ones are of letters that no trusted text has, or
+    of the letters of usual words in another order."""
+    random = np.random.default_rng(3)
+    usual = (["river", "stone", "garden", "market", "winter"], [chr(0x4E00 + i) for i in range(30)])
+    odd = (["verri", "nesto", "dengar", "ketmar", "terwin"], [chr(0x5E00 + i) for i in range(30)])
+    texts = [gap.join(random.choice(words, 60)) for kind in (usual, odd) for words, gap in zip(kind, (" ", ""), strict=True) for _ in range(60)]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    accepted = {r.doc_id for r in quality.judge(docs, spark.range(0, 120, 2).withColumnRenamed("id", "doc_id")).where("accepted").collect()}
+    assert len([i for i in accepted if i < 120]) > 110 and not [i for i in accepted if i >= 120]
+
+
 def test_quality_without_trusted_text(spark):
     rows = spark.createDataFrame([(1, "Some text.", None), (2, None, "en"), (3, " ", "en")], "doc_id long, text string, lang string")
     judged = quality.judge(rows, spark.createDataFrame([], "doc_id long"))
