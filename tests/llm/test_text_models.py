@@ -38,7 +38,7 @@ def test_quality_keeps_good_text_and_rejects_junk(spark, docs):
         spark.read.parquet(os.path.join(data_root(), "labels.parquet")), "doc_id"
     )
     kept = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
-    assert kept[1] > 0.99 and kept[0] < 0.25
+    assert kept[1] > 0.99 and kept[0] < 0.05
 
 
 def test_quality_of_unknown_words_in_usual_letters(spark):
