@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -29,8 +30,14 @@ TEMPLATES = {
         "This work is licensed under the GNU General Public License, version 3",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     ],
-    "LGPL": ["This library is licensed under the GNU Lesser General Public License, version 2.1"],
-    "AGPL": ["This work is licensed under the GNU Affero General Public License, version 3"],
+    "LGPL": [
+        "This library is licensed under the GNU Lesser General Public License, version 2.1",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    ],
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    ],
     "BSD": [
         "Licensed under the BSD 3-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -46,6 +53,10 @@ UNKNOWN = "unknown"
 WORD = re.compile(r"[^\W_]+")
 #: Words of a template that a paragraph must hold to confirm it.
 CONFIRMED = 0.75
+#: Words of more families than this do not tell which licence is meant.
+TELLING_FAMILIES = 3
+#: Words after the first line of a wrapped notice within which a template must be found.
+RUN_WORDS = 80
 VARIANTS = 60
 SAMPLE_TEXTS = 1000
 ROUNDS = 300
@@ -71,11 +82,76 @@ class LicenseModel(NamedTuple):
         similar = max((len(t & known) / len(t) for t in self.templates[best]), default=0.0)
         return self.families[best], float(scores[best] / scores.sum()), similar
 
+    def confirmed(self, words: list[str]) -> list[tuple[str, float, float]]:
+        """All families named in ``words`` that a template confirms.  The words
+        that tell one family are left out in the search for the next."""
+        found: list[tuple[str, float, float]] = []
+        while self.may_hold(set(words)):
+            family, likely, similar = self.classify(words)
+            if family == UNKNOWN or similar < CONFIRMED or any(family == name for name, _, _ in found):
+                break
+            found.append((family, likely, similar))
+            words = [word for word in words if word not in TELLING[family]]
+        return found
+
+    def may_hold(self, words: set[str]) -> bool:
+        return not self.anchors.isdisjoint(words) and any(
+            len(t & words) >= CONFIRMED * len(t) for ts in self.templates for t in ts
+        )
+
+    def notices(self, lines: list[list[str]]) -> Iterator[tuple[int, str, float, float]]:
+        """First line, family, probability and similarity of every notice in the
+        words of a text's lines.  A notice is a line of its own, or a run of
+        neighbouring lines without a blank one."""
+        start = 0
+        while start < len(lines):
+            end = next((i for i in range(start, len(lines)) if not lines[i]), len(lines))
+            if self.may_hold({word for words in lines[start:end] for word in words}):
+                yield from self._block(lines, start, end)
+            start = end + 1
+
+    def _block(self, lines: list[list[str]], start: int, end: int) -> Iterator[tuple[int, str, float, float]]:
+        single = {i: found for i in range(start, end) if (found := self.confirmed(lines[i]))}
+        yield from ((i, *notice) for i, found in single.items() for notice in found)
+        known = {family for found in single.values() for family, _, _ in found}
+        while start < end:
+            stop, best = self._run(lines, start, end, single)
+            if best:
+                while start + 1 < stop and self._similar(lines[start + 1 : stop]) >= self._similar(lines[start:stop]):
+                    start += 1
+                yield from ((start, *notice) for notice in best if notice[0] not in known)
+                known.update(family for family, _, _ in best)
+            start = stop if best else start + 1
+
+    def _run(self, lines: list[list[str]], start: int, end: int, single: dict) -> tuple[int, list[tuple[str, float, float]]]:
+        """End and families of the run from ``start`` that is most like a template."""
+        words, stop, best = list(lines[start]), start + 1, []
+        for last in range(start + 1, end):
+            if last in single or last - 1 in single or len(words) - len(lines[start]) > RUN_WORDS:
+                break
+            words += lines[last]
+            found = self.confirmed(words)
+            if found and (not best or (len(found), found[0][2]) > (len(best), best[0][2])):
+                stop, best = last + 1, found
+        return stop, best
+
+    def _similar(self, lines: list[list[str]]) -> float:
+        return max((similar for _, _, similar in self.confirmed([word for words in lines for word in words])), default=0.0)
+
 
 def words_of(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+def _telling_words() -> dict[str, set[str]]:
+    words = {family: {word for notice in notices for word in words_of(notice)} for family, notices in TEMPLATES.items()}
+    families = Counter(word for own in words.values() for word in own)
+    return {family: {word for word in own if families[word] <= TELLING_FAMILIES} for family, own in words.items()}
+
+
+TELLING = _telling_words()
+
+
 def ngrams(words: list[str]) -> list[str]:
     """Single words and pairs of neighbours."""
     return words + [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
@@ -144,14 +220,16 @@ def _loss(scores: np.ndarray, truth: np.ndarray) -> float:
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """A row per licence notice: ``doc_id``, ``paragraph`` (line number from
-    0), ``family``, its ``probability`` and ``similarity``, the share of the
-    words of the family's nearest template that the paragraph holds.
-
-    Both the classifier and the template have to agree.  A paragraph that holds
-    enough of a template must hold one of its rarer words, so others are
-    skipped without any loss.  Texts that are NULL or without notices give no
-    rows; equal rows are answered each.
+    """A row per licence notice and family: ``doc_id``, ``paragraph`` (the number
+    of its first line, from 0), ``family``, its ``probability`` and
+    ``similarity``, the share of the words of the family's nearest template that
+    the notice holds.
+
+    Both the classifier and the template have to agree.  A notice may be wrapped
+    over several lines and may name several licences.  One that holds enough of
+    a template must hold one of its rarer words, so other texts are skipped
+    without any loss.  Texts that are NULL or without notices give no rows;
+    equal rows are answered each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -161,12 +239,9 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
             for at, text in enumerate(texts):
                 if model.anchors.isdisjoint(words_of(text.decode())):
                     continue
-                for number, line in enumerate(text.decode().split("\n")):
-                    if not model.anchors.isdisjoint(words := words_of(line)):
-                        family, likely, similar = model.classify(words)
-                        if family != UNKNOWN and similar >= CONFIRMED:
-                            row.append(at)
-                            found.append((number, family, likely, similar))
+                for notice in model.notices([words_of(line) for line in text.decode().split("\n")]):
+                    row.append(at)
+                    found.append(notice)
             columns = list(zip(*found, strict=True)) or [()] * 4
             kinds = [pa.int32(), pa.string(), pa.float64(), pa.float64()]
             yield pa.record_batch(

@@ -65,3 +65,25 @@ def test_license_notices(spark, docs):
              "Licensed under the Foo License.", "A license to drive is required in the city.", None, ""]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found.collect()) == [(0, 1, "MIT"), (1, 0, "CC-BY-NC"), (1, 1, "CC-BY")]
+
+
+def test_wrapped_and_double_license_notices(spark, docs):
+    model = licenses.train(docs)
+    mit = """Some file.
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    gpl = """ * A program.
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    both = "Licensed under the Apache License, Version 2.0 or the MIT License."
+    texts = [mit, gpl.format(""), gpl.format("Affero "), bsd, both]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found.collect()) == [
+        (0, 2, "MIT"), (1, 1, "GPL"), (2, 1, "AGPL"), (3, 0, "BSD"), (4, 0, "Apache"), (4, 0, "MIT"),
+    ]
