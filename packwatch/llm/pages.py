@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -18,6 +18,10 @@ PAGES_PER_WRAPPER = 256
 LEAST_PAGES = 3
 #: The share of a container's varying text that one part must hold to be the article.
 MAIN_SHARE = 0.8
+#: With a smaller share of varying text, the pages are copies of each other but for a date or a counter.
+LEAST_VARYING = 0.2
+#: Prose of this length, if it is most of a page, is no clutter whatever the name of its container.
+LEAST_PROSE = 200
 
 #: A comment, a tag with its name and attributes, or a declaration.
 MARKUP = re.compile(
@@ -51,6 +55,8 @@ CLUTTER_NAMES = {
     "replies", "respond", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
     "toolbar", "widget",
 }
+#: First parts of names that tell what stands beside or in an element, not what it is.
+BESIDE = {"has", "have", "no", "not", "with", "without", "hide", "show"}
 HEADER_NAMES = {"header"}
 COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
 ARTICLES = {"article", "main"}
@@ -64,18 +70,38 @@ class Node:
 
     __slots__ = ("children", "label", "pages", "parent", "size", "texts")
 
-    def __init__(self, label: tuple[str, str], parent: Node | None):
+    def __init__(self, label: tuple[str, ...], parent: Node | None):
         self.label, self.parent = label, parent
-        self.children: dict[tuple[str, str], Node] = {}
+        self.children: dict[tuple[str, ...], Node] = {}
         self.texts: set[int] = set()
         self.pages = self.size = 0
 
-    def child(self, label: tuple[str, str]) -> Node:
+    def child(self, label: tuple[str, ...]) -> Node:
         if label not in self.children:
             self.children[label] = Node(label, self)
         return self.children[label]
 
 
+class Suspect:
+    """An element that looks like clutter, and what it holds."""
+
+    __slots__ = ("articles", "node", "prose", "wraps")
+
+    def __init__(self, node: Node, wraps: bool):
+        self.node, self.wraps = node, wraps
+        self.articles = self.prose = 0
+
+
+def names_of(value: str) -> set[str]:
+    """Parts of the names in an attribute that name the element itself."""
+    found = set()
+    for name in value.split():
+        parts = [part.lower() for part in NAME_PARTS.findall(name)]
+        if BESIDE.isdisjoint(parts):
+            found.update(parts)
+    return found
+
+
 def is_clutter(tag: str, names: set[str], in_article: bool) -> bool:
     if tag in {"html", "body"}:
         return False
@@ -88,15 +114,25 @@ def is_clutter(tag: str, names: set[str], in_article: bool) -> bool:
 
 def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The tree of a page's elements and its blocks of text in page order,
-    without what its elements' names show to be clutter."""
+    without clutter.
+
+    Names show what may be clutter.  An element that holds all articles of a
+    page is none, nor is one with most of the prose of a page without articles,
+    unless it holds comments or is a menu, footer or aside by its tag."""
     root = Node(("", ""), None)
-    blocks: list[tuple[Node, str]] = []
-    stack: list[tuple[str, Node, bool]] = [("", root, False)]
+    blocks: list[tuple[Node, str, tuple[Suspect, ...]]] = []
+    stack: list[tuple[str, Node, tuple[Suspect, ...]]] = [("", root, ())]
+    page = Suspect(root, True)
+    suspects: list[Suspect] = []
     text: list[str] = []
 
     def close() -> None:
-        if text and (block := " ".join(unescape("".join(text)).split())) and not stack[-1][2]:
-            blocks.append((stack[-1][1], block))
+        if text and (block := " ".join(unescape("".join(text)).split())):
+            tag, node, within = stack[-1]
+            blocks.append((node, block, within))
+            if tag in PROSE and tag != "li":
+                for holder in (page, *within):
+                    holder.prose += len(block)
         text.clear()
 
     at = 0
@@ -130,13 +166,33 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
             if tag in ENDS and stack[-1][0] == "p":
                 stack.pop()
             values = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if "=" in attributes else {}
-            names = {part.lower() for value in values.values() for part in NAME_PARTS.findall(value)}
-            _, parent, clutter = stack[-1]
-            clutter = clutter or is_clutter(tag, names, any(name in ARTICLES for name, _, _ in stack))
-            stack.append((tag, parent if clutter else parent.child((tag, values.get("class", ""))), clutter))
+            names = {name for value in values.values() for name in names_of(value)}
+            _, parent, within = stack[-1]
+            label = (tag, values.get("class", ""))
+            if is_clutter(tag, names, any(name in ARTICLES for name, _, _ in stack)):
+                wraps = tag not in CLUTTER_TAGS - {"form"} and not names & COMMENT_NAMES
+                suspects.append(Suspect(parent.child((*label, "suspect")), wraps))
+                within = (*within, suspects[-1])
+                stack.append((tag, suspects[-1].node, within))
+            else:
+                if tag in ARTICLES:
+                    for holder in (page, *within):
+                        holder.articles += 1
+                stack.append((tag, parent.child(label), within))
     text.append(html[at:])
     close()
-    return root, blocks
+    clutter = {suspect for suspect in suspects if not _is_wrapper(suspect, page)}
+    kept = {id(suspect.node) for suspect in suspects if suspect not in clutter}
+    for suspect in clutter:
+        if id(suspect.node) not in kept:
+            suspect.node.parent.children.pop(suspect.node.label, None)
+    return root, [(node, block) for node, block, within in blocks if clutter.isdisjoint(within)]
+
+
+def _is_wrapper(suspect: Suspect, page: Suspect) -> bool:
+    if page.articles:
+        return suspect.articles == page.articles
+    return suspect.wraps and suspect.prose >= max(LEAST_PROSE, page.prose / 2)
 
 
 def match_trees(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
@@ -162,12 +218,15 @@ def extract_all(pages: list[str]) -> Iterator[str]:
 
     Every page is aligned with the template made of those before it.  An
     element whose text is the same on all pages is part of the template, one
-    whose text varies is a slot.  The article is the innermost container with
-    nearly all text of the slots.  Of this all is kept but constant elements
-    that are no prose; repeated sentences are content.
+    whose text varies is a slot.  Copies of a page count once.  The article's
+    core is the innermost container with nearly all text of the slots, or with
+    nearly all text if hardly any varies.  Of the core all is kept but constant
+    elements that are no prose; repeated sentences are content.  Headings and
+    prose around the core are kept if they vary.
     """
     template = Node(("", ""), None)
     parsed = []
+    seen: set[int] = set()
     for html in pages:
         root, blocks = parse(html)
         places = {id(node): slot for slot, node in match_trees(template, root)[1]}
@@ -177,15 +236,22 @@ def extract_all(pages: list[str]) -> Iterator[str]:
             slot = _place(node, places)
             whole.setdefault(id(slot), (slot, []))[1].append(text)
             found.append((slot, text))
-        for slot, texts in whole.values():
+        content = hash(tuple(text for _, text in blocks))
+        for slot, texts in whole.values() if content not in seen else ():
             slot.pages += 1
             slot.size += sum(map(len, texts))
             slot.texts.add(hash(tuple(texts)))
+        seen.add(content)
         parsed.append((found, root))
-    article = _article(template)
+    alike = _varying(template) < LEAST_VARYING * _whole(template)
+    core = _article(template, _whole if alike else _varying)
+
+    def is_content(slot: Node) -> bool:
+        prose, varies = slot.label[0] in PROSE, not _is_constant(slot)
+        return prose or varies or alike if _within(slot, core) else prose and varies
+
     for found, _ in parsed:
-        inside = [(slot, text) for slot, text in found if _within(slot, article)]
-        yield "\n".join(text for slot, text in inside if slot.label[0] in PROSE or not _is_constant(slot))
+        yield "\n".join(text for slot, text in found if is_content(slot))
 
 
 def _place(node: Node, places: dict[int, Node]) -> Node:
@@ -203,14 +269,18 @@ def _varying(node: Node) -> int:
     return (0 if _is_constant(node) else node.size) + sum(map(_varying, node.children.values()))
 
 
-def _article(node: Node) -> Node:
-    """Go down to the container that holds the article."""
+def _whole(node: Node) -> int:
+    return node.size + sum(map(_whole, node.children.values()))
+
+
+def _article(node: Node, size: Callable[[Node], int]) -> Node:
+    """Go down to the container that holds the article by the ``size`` of parts."""
     while True:
-        whole = _varying(node)
+        whole = size(node)
         parts = [child for child in node.children.values() if child.label[0] in CONTAINERS]
         named = [child for child in parts if child.label[0] in ARTICLES]
-        part = max(named or parts, key=_varying, default=None)
-        if part is None or node.label[0] == "article" or _varying(part) < MAIN_SHARE * whole and len(named) != 1:
+        part = max(named or parts, key=size, default=None)
+        if part is None or node.label[0] == "article" or size(part) < MAIN_SHARE * whole and len(named) != 1:
             return node
         node = part
 

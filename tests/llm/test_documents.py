@@ -91,3 +91,10 @@ def test_main_text_of_odd_pages(spark):
     rows = [(1, None, None), (2, "http://a/", ""), (3, "http://a/", clutter), (4, "bad url", "<p>unclosed <b"), (5, "http://A/", "<script>x</script>")]
     found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {1: "", 2: "", 3: "A<b\nOne", 4: "unclosed <b", 5: ""}
+
+
+def test_main_text_keeps_heading_and_lead_around_the_core():
+    """Made-up pages."""
+    texts = [(f"Title {s}", invented(s, 12), invented(s + 50, 200)) for s in range(6)]
+    for page in ("<div class=page><h1>{}</h1><p>{}</p><div class=body><p>{}</p></div></div>", "<main><h1>{}</h1><p>{}</p><article><p>{}</p></article></main>"):
+        assert list(extract_all([page.format(*text) for text in texts])) == ["\n".join(text) for text in texts]
