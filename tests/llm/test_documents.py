@@ -98,3 +98,11 @@ def test_main_text_keeps_heading_and_lead_around_the_core():
     texts = [(f"Title {s}", invented(s, 12), invented(s + 50, 200)) for s in range(6)]
     for page in ("<div class=page><h1>{}</h1><p>{}</p><div class=body><p>{}</p></div></div>", "<main><h1>{}</h1><p>{}</p><article><p>{}</p></article></main>"):
         assert list(extract_all([page.format(*text) for text in texts])) == ["\n".join(text) for text in texts]
+
+
+def test_main_text_of_copies():
+    """Made-up copies of one page, also with a counter that differs."""
+    text = invented(1, 200)
+    page = "<div><div class=by>By A</div><div class=body><p>{}</p></div><div class=count>{}</div></div>"
+    assert all(text in found for found in extract_all([page.format(text, 7)] * 5))
+    assert all(text in found for found in extract_all([page.format(text, n) for n in range(5)]))
