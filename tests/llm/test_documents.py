@@ -106,3 +106,11 @@ def test_main_text_of_copies():
     page = "<div><div class=by>By A</div><div class=body><p>{}</p></div><div class=count>{}</div></div>"
     assert all(text in found for found in extract_all([page.format(text, 7)] * 5))
     assert all(text in found for found in extract_all([page.format(text, n) for n in range(5)]))
+
+
+def test_main_text_in_wrappers_named_after_clutter():
+    """Made-up pages."""
+    text = invented(1, 200)
+    for name in ("content has-sidebar", "no-sidebar", "layout-with-nav", "sidebar-layout"):
+        for page in ("<div class='{}'><article><p>{}</p></article><div class=sidebar><p>no</p></div></div>", "<div class='{}'><p>{}</p><div class=sidebar><p>no</p></div></div>"):
+            assert list(extract_all([page.format(name, text)])) == [text]
