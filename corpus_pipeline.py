@@ -31,7 +31,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Keep the document with the smallest ``doc_id`` of each group whose
     three-word fingerprints are linked by three or fewer differing bits.
 
-    Of rows that share a ``doc_id`` one stays.  Rows without one cannot be told
+    Of rows that share ``doc_id`` and text one stays.  Rows without one cannot be told
     apart by it and all stay.
     """
     groups = materialize(near_duplicates(docs, shingle=3, max_bits=3), "groups")
@@ -40,7 +40,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     named = F.col("doc_id").isNotNull()
     if groups.where(named).groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
-    return kept.where(named).dropDuplicates(["doc_id"]).union(kept.where(~named))
+    return kept.where(named).dropDuplicates(["doc_id", "text"]).union(kept.where(~named))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ def spans_of(text: bytes, least_words: int = SPAN_WORDS) -> tuple[np.ndarray, np
 
 def repeated_spans(docs: DataFrame, least_words: int = SPAN_WORDS) -> DataFrame:
     """Spans whose words occur earlier in the corpus, in ``doc_id`` order or
-    further up in the same document: ``doc_id``, ``first`` and ``end``.
+    further up in the same document: ``doc_id``, ``text_hash``, ``first`` and
+    ``end``.  The hash tells texts apart that share a ``doc_id``.
 
     The first occurrence of a span is found by partial aggregates and stored; a
     join then marks the others.  As both its sides are plain tables, Spark can
@@ -78,19 +79,20 @@ def repeated_spans(docs: DataFrame, least_words: int = SPAN_WORDS) -> DataFrame:
             hashes, first, end = (np.concatenate(column) for column in zip(*found, strict=True))
             yield pa.record_batch(
                 [pa.array(hashes.view(np.int64)), rows.column("doc_id").take(pa.array(row)),
+                 rows.column("text_hash").take(pa.array(row)),
                  pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32))],
                 schema.names,
             )
 
     schema = T.StructType([
-        T.StructField("span", T.LongType()), docs.schema["doc_id"],
+        T.StructField("span", T.LongType()), docs.schema["doc_id"], T.StructField("text_hash", T.IntegerType()),
         T.StructField("first", T.IntegerType()), T.StructField("end", T.IntegerType()),
     ])
-    spans = materialize(docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(run, schema), "spans")
-    place = F.struct("doc_id", "first")
+    spans = materialize(docs.select("doc_id", "text", F.hash("text").alias("text_hash")).where("doc_id IS NOT NULL").mapInArrow(run, schema), "spans")
+    place = F.struct("doc_id", "text_hash", "first")
     origins = spans.groupBy("span").agg(F.min(place).alias("origin"), F.max(place).alias("last")).where("origin <> last")
     origins = materialize(origins.select("span", "origin"), "origins")
-    return spans.join(origins, "span").where(place != F.col("origin")).select("doc_id", "first", "end")
+    return spans.join(origins, "span").where(place != F.col("origin")).select("doc_id", "text_hash", "first", "end")
 
 
 def remove_repeats(docs: DataFrame, least_words: int = SPAN_WORDS) -> DataFrame:
@@ -101,12 +103,12 @@ def remove_repeats(docs: DataFrame, least_words: int = SPAN_WORDS) -> DataFrame:
     ``least_words`` words or more that an earlier document, or an earlier part
     of this one, has as well.  The first occurrence always stays, and so does
     every other character of a text.  Rows are never dropped: a later copy of
-    a whole document keeps an empty text.  Rows that share a ``doc_id`` count
-    as one document; those without one, and NULL texts, stay as they are.
+    a whole document keeps an empty text.  Rows that share ``doc_id`` and
+    text count as one document; those without one, and NULL texts, stay as they are.
     """
     removed = (
         repeated_spans(docs, least_words)
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(F.struct("first", "end")).alias("removed_spans"))
     )
     names = [name for name in docs.columns if name != "n_removed"]
@@ -130,4 +132,4 @@ def remove_repeats(docs: DataFrame, least_words: int = SPAN_WORDS) -> DataFrame:
             )
 
     schema = T.StructType([docs.schema[name] for name in names] + [T.StructField("n_removed", T.IntegerType())])
-    return docs.select(names).join(removed, "doc_id", "left").mapInArrow(run, schema)
+    return docs.select(*names, F.hash("text").alias("text_hash")).join(removed, ["doc_id", "text_hash"], "left").mapInArrow(run, schema)

@@ -92,3 +92,10 @@ def test_benchmark_overlap_equals_brute_force(spark, block_bytes):
         got = rows[at]
         assert (got.n_words, got.n_hit, got["items"]) == (len(own), len(hit), sorted(owners))
         assert got.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(own))
+
+
+def test_texts_that_share_an_id_are_cut_apart(spark):
+    first, second, third = (" ".join(invented(s, 30).split()) + "." for s in (71, 72, 73))
+    rows = [(1, first), (2, f"{first}\n{second}"), (2, f"{third}\n{second[::-1]}")]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in found) == sorted([first, second, rows[2][1]])
