@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from packwatch.session import checkpoint_root
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Table roots created by this process; only these may have partitions removed.
 _OWNED_ROOTS: set[str] = set()
 
@@ -97,9 +98,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
     This cuts the lineage like a reliable checkpoint, but computes the plan a
     single time, and the files live in the cluster's shared checkpoint folder,
-    so a lost executor costs a re-read instead of a recomputation.
+    so a lost executor costs a re-read instead of a recomputation.  Shuffle
+    files of the plan are of no use after that and are removed at once.
     """
     spark = df.sparkSession
     path = run_folder(spark, f"stage-{name}")
-    df.write.mode("overwrite").parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
