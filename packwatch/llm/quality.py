@@ -34,7 +34,7 @@ LETTERS_AT_ONCE = 1 << 20
 
 class QualityModel(NamedTuple):
     """What each n-gram adds to the log-probability of a text: ``gram``,
-    ``weight`` and its count ``n``.  Every letter starts from ``unknown``."""
+    ``weight`` and how often it is ``seen``.  Every letter starts from ``unknown``."""
 
     weights: DataFrame
     unknown: float
@@ -88,12 +88,14 @@ def interpolate(counts: DataFrame, lower: DataFrame, letters: int) -> tuple[Data
     their last letter) with the logarithm of the share that each leaves to
     unseen n-grams."""
     counts = discounted(counts).selectExpr("*", f"shiftrightunsigned(gram, {LETTER}) AS context", f"{_endings('gram', letters - 1)} AS ending")
-    contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("spare"))
+    contexts = counts.groupBy("context").agg(
+        F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("spare"), F.sum("seen").alias("seen")
+    )
     lower = lower.select(F.col("gram").alias("ending"), F.col("p").alias("lower"))
     unseen = F.col("spare") * F.col("lower")
     p = (F.col("n") - F.col("taken")) / F.col("total") + unseen
-    grams = counts.join(contexts, "context").join(lower, "ending").select("gram", "n", p.alias("p"), F.log(p / unseen).alias("gain"))
-    return grams, contexts.select(F.col("context").alias("gram"), F.col("total").alias("n"), F.log("spare").alias("gain"))
+    grams = counts.join(contexts.drop("seen"), "context").join(lower, "ending").select("gram", "seen", p.alias("p"), F.log(p / unseen).alias("gain"))
+    return grams, contexts.select(F.col("context").alias("gram"), "seen", F.log("spare").alias("gain"))
 
 
 def train(trusted: DataFrame) -> QualityModel:
@@ -105,22 +107,22 @@ def train(trusted: DataFrame) -> QualityModel:
     its n-grams, each with a weight of its own.  Shorter n-grams count by how
     many letters they follow.
     """
-    counts = {ORDER: materialize(count_ngrams(trusted), "ngrams")}
+    counts = {ORDER: materialize(count_ngrams(trusted).withColumn("seen", F.col("n")), "ngrams")}
     for letters in range(ORDER - 1, 0, -1):
-        shorter = counts[letters + 1].groupBy(F.expr(_endings("gram", letters)).alias("gram")).agg(F.count("*").alias("n"))
+        shorter = counts[letters + 1].groupBy(F.expr(_endings("gram", letters)).alias("gram")).agg(F.count("*").alias("n"), F.sum("seen").alias("seen"))
         counts[letters] = materialize(shorter, "ngrams")
     single = discounted(counts[1])
     size, total, taken = single.agg(F.count("*"), F.sum("n"), F.sum("taken")).first()
     unseen = taken / total / (size + 1) if size else 1.0
     p = (F.col("n") - F.col("taken")) / F.lit(total) + unseen
-    grams = single.select("gram", "n", p.alias("p"), F.log(p / unseen).alias("gain"))
+    grams = single.select("gram", "seen", p.alias("p"), F.log(p / unseen).alias("gain"))
     parts = [grams]
     for letters in range(2, ORDER + 1):
         grams, contexts = interpolate(counts[letters], grams, letters)
         grams = materialize(grams, "gains")
         parts += [grams, contexts]
-    parts = [part.select("gram", "n", "gain") for part in parts]
-    weights = reduce(DataFrame.union, parts).groupBy("gram").agg(F.sum("gain").alias("weight"), F.max("n").alias("n"))
+    parts = [part.select("gram", "seen", "gain") for part in parts]
+    weights = reduce(DataFrame.union, parts).groupBy("gram").agg(F.sum("gain").alias("weight"), F.max("seen").alias("seen"))
     return QualityModel(materialize(weights, "weights"), float(np.log(unseen)), counts[ORDER].agg(F.sum("n")).first()[0] or 0)
 
 
@@ -145,7 +147,7 @@ def perplexities(docs: DataFrame, model: QualityModel) -> DataFrame:
     are joined with the model's weights.  The few very common n-grams are added
     up before, so that none of them gathers a row of every text in one task.
     """
-    often = F.col("n") > COMMON_SHARE * model.letters
+    often = F.col("seen") > COMMON_SHARE * model.letters
     common = model.weights.where(often).select("gram", "weight").orderBy("gram").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(tuple(column.to_numpy() for column in common.columns))
 
@@ -174,6 +176,7 @@ def perplexities(docs: DataFrame, model: QualityModel) -> DataFrame:
     letters = F.sum(F.when(F.col("score").isNotNull(), F.col("n")))
     return (
         grams.join(model.weights.where(~often).select("gram", "weight"), "gram", "left")
+        .where("score IS NOT NULL OR weight IS NOT NULL")
         .groupBy("text_id")
         .agg(F.exp(-total / letters - model.unknown).alias("perplexity"))
     )
