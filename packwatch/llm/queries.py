@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packwatch.llm import languages, licenses, quality
+from packwatch.llm.byte_repeats import remove_repeated_bytes
 from packwatch.llm.decontamination import find_contamination
+from packwatch.llm.filter_audit import audit_filters
 from packwatch.llm.packing import packed_documents
 from packwatch.llm.pages import main_text
 from packwatch.llm.sentences import remove_repeats
@@ -72,3 +74,17 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_duplicates(_documents(spark, root))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each text filter removes from every source, in every order of the filters."""
+    return audit_filters(_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def texts_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document lies in byte strings that occur elsewhere too."""
+    found = remove_repeated_bytes(_documents(spark, root).select("doc_id", "text"))
+    return found.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
