@@ -157,9 +157,11 @@ def split_pieces(docs: DataFrame, pieces: DataFrame, size: int) -> DataFrame:
 
 def _repeated(pieces: DataFrame, key: str) -> DataFrame:
     """Keys found at more than one place, with the first place.  Copies of a
-    text name the same places."""
+    text name the same places.  The result is stored: Spark can split a key with
+    very many pieces only if both sides of the join are plain tables."""
     place = F.struct("text_id", "start")
-    return pieces.groupBy(key).agg(F.min(place).alias("origin"), F.max(place).alias("last")).where("origin <> last").select(key, "origin")
+    found = pieces.groupBy(key).agg(F.min(place).alias("origin"), F.max(place).alias("last")).where("origin <> last")
+    return materialize(found.select(key, "origin"), "repeated-keys")
 
 
 def repeated_starts(docs: DataFrame, copies: DataFrame) -> DataFrame:
@@ -184,7 +186,7 @@ def repeated_starts(docs: DataFrame, copies: DataFrame) -> DataFrame:
         if size is None:
             return found
         left = judged.where(~F.col("again") | (F.struct("text_id", "start") == F.col("origin"))).withColumn("known", F.col("known") | F.col("again"))
-        open_cores = left.where("NOT known").select("core").distinct()
+        open_cores = materialize(left.where("NOT known").select("core").distinct(), "open-cores")
         left = left.join(open_cores, "core", "left_semi").join(copies, "text_id")
         pieces = materialize(split_pieces(docs, left, size), "byte-blocks")
     return found

@@ -65,9 +65,10 @@ def failing_documents(docs: DataFrame) -> DataFrame:
     schema = columns.drop("text").schema.add("fails", T.IntegerType())
     found = materialize(columns.mapInArrow(run, schema), "failures")
     copied = found.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copied = materialize(copied.drop("last"), "copied")  # a plain table, so that Spark can split a text with very many copies
     is_copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)).cast("int")
     fails = F.col("fails").bitwiseOR(F.shiftleft(is_copy, FILTERS.index("E")))
-    return found.join(copied.drop("last"), ["hash", "check"], "left").select("doc_id", "part", fails.alias("fails"))
+    return found.join(copied, ["hash", "check"], "left").select("doc_id", "part", fails.alias("fails"))
 
 
 def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from packwatch.llm.batches import text_slices
-from packwatch.llm.tokens import read_ranks, tokenizer, vocabulary_path
+from packwatch.llm.tokens import read_added, read_ranks, tokenizer, vocabulary_path
 from packwatch.sources.sinks import materialize
 
 CAPACITY = 1024
 END_OF_TEXT = 2
-OPEN_BINS = 4096
 PIECES_PER_TASK = 25_000
+#: Somewhat more than a task has pieces, so that a bin only closes early in a task with far too many.
+OPEN_BINS = 1 << 15
 
 
 class BestFit:
@@ -69,10 +71,12 @@ def token_pieces(
     32-bit integers) and, if asked for, the ``ids``.  Only documents longer
     than ``capacity`` are cut; all their pieces but the first are full, so only
     one needs a place beside others.  NULL and empty texts consist of the
-    end-of-text id alone.  ``vocabulary`` is a file of token ranks, read on the
-    driver and sent to the tasks.
+    end-of-text id alone.  ``vocabulary`` is a file of token ranks with the JSON
+    file of the same vocabulary beside it; both are read on the driver and sent
+    to the tasks.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary or vocabulary_path()))
+    path = vocabulary or vocabulary_path()
+    tables = docs.sparkSession.sparkContext.broadcast((read_ranks(path), read_added(f"{os.path.splitext(path)[0]}.json")))
     schema = T.StructType(
         [T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("piece", T.IntegerType())]
         + [T.StructField(name, T.LongType()) for name in ("start", "length", "ids_crc32")]
@@ -80,7 +84,7 @@ def token_pieces(
     )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(ranks.value)
+        encode = tokenizer(*tables.value)
         for rows, texts in text_slices(batches):
             row, pieces, tokens = [], [], []
             for at, text in enumerate(texts):

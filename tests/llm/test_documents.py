@@ -6,6 +6,8 @@ import io
 import zlib
 from collections import defaultdict
 
+import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from packwatch.llm.fingerprints import chunk_sets, containment, fingerprint, pack_chunks, share_contained
@@ -49,7 +51,8 @@ def test_damaged_archives_are_noticed():
 
 def test_packing_places_every_token_once(spark):
     texts = [invented(s, 40 * s) for s in range(30)] + [None, "", "don't <|endoftext|>"]
-    encode = tokenizer(read_ranks(vocabulary_path()))
+    reference = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    encode = lambda text: reference.encode(text, add_special_tokens=False).ids
     tokens, bins = defaultdict(list), defaultdict(list)
     for r in packed_documents(documents(spark, texts)).collect():
         tokens[r.doc_id].append((r.start, r.ids))
@@ -73,6 +76,17 @@ def test_very_long_white_space_is_tokenized_like_any_other():
         assert encode(text) == expected.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("low, high", [(300, 700), (1, 1024)])
+def test_a_task_packs_as_well_as_with_all_bins_open(low, high):
+    lengths = sorted(np.random.default_rng(4).integers(low, high + 1, 25_000).tolist(), reverse=True)
+    used = []
+    for bins in (BestFit(1024), BestFit(1024, open_bins=len(lengths))):
+        for length in lengths:
+            bins.place(length)
+        used.append(bins.n_bins)
+    assert used[0] <= 1.01 * used[1]
+
+
 def test_the_fullest_bin_closes_first():
     bins = BestFit(10, open_bins=2)
     assert [bins.place(n) for n in (6, 7, 5, 4, 3)] == [(0, 0), (1, 0), (2, 0), (0, 6), (2, 5)]
