@@ -46,3 +46,19 @@ def charge_sessions(frames: DataFrame, max_gap: int = 300) -> DataFrame:
     )
     gained = F.col("soc_end") - F.col("soc_start")
     return sessions.drop("session").withColumn("capacity_ah", F.when(gained > 0, F.col("charged_ah") / gained * 100))
+
+
+def capacity_fade(sessions: DataFrame, specs: DataFrame) -> DataFrame:
+    """Capacity of each vehicle by month, from all its charging sessions with a
+    known SOC at both ends, beside the nominal one of ``specs`` (``vin``,
+    ``capacity_ah``).  ``fade_pct`` is what the battery's health has lost since
+    the first month that has one."""
+    gained = F.col("soc_end") - F.col("soc_start")
+    monthly = sessions.where(gained.isNotNull()).groupBy("vin", F.trunc("start_ts", "month").alias("month")).agg(
+        F.count("*").alias("sessions"), F.sum("charged_ah").alias("charged_ah"), F.sum(gained).alias("soc_gain")
+    )
+    nominal = specs.where("capacity_ah > 0").groupBy("vin").agg(F.max("capacity_ah").alias("nominal_ah"))
+    rows = monthly.withColumn("capacity_ah", F.when(F.col("soc_gain") > 0, F.col("charged_ah") / F.col("soc_gain") * 100))
+    rows = rows.join(nominal, "vin", "left").withColumn("health_pct", F.col("capacity_ah") / F.col("nominal_ah") * 100)
+    months = Window.partitionBy("vin").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumn("fade_pct", F.first("health_pct", ignorenulls=True).over(months) - F.col("health_pct"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from packwatch.operators import onset as On
 from packwatch.operators import rules as Ru
 from packwatch.operators import series as Se
-from packwatch.operators.maintenance import soc_alert_rows
+from packwatch.operators.maintenance import alert_rows, soc_alert_rows
 from packwatch.operators.screening import day_text
 from packwatch.operators.series import CELL_KEYS
 from packwatch.sources import sinks
@@ -55,7 +55,10 @@ def soc_diagnosis(candidates: DataFrame, vehicle_info: DataFrame, as_of: str) ->
     for c in rule_cols:
         cells = cells.withColumn(c, F.coalesce(F.col(c), F.lit(False)))
     cells = cells.withColumn("warn", F.greatest(*[F.col(c) for c in rule_cols]))
-    markers = suspects.where(F.col("kind") != "cell")
+    span = series.groupBy("vin").agg(
+        F.min("date").alias("startDate"), F.max("date").alias("endDate"), F.max_by("mileage", "date").alias("endMileage")
+    )
+    markers = suspects.where(F.col("kind") != "cell").join(span, "vin", "left")
     diag = cells.unionByName(markers, allowMissingColumns=True)
     own_type = candidates.groupBy("vin").agg(F.max(F.struct("date", "car_type")).alias("_ct"))
     snap = latest_snapshot(vehicle_info).select(
@@ -114,3 +117,13 @@ def soc_alert_details(diagnosis: DataFrame, locations: DataFrame, as_of: str,
 def soc_alerts(details: DataFrame) -> DataFrame:
     """Alerts in the layout of all sources: details without recovered cells (level 4)."""
     return soc_alert_rows(details.where(F.coalesce(F.col("level") != 4, F.lit(True))))
+
+
+def pack_imbalance_alerts(diagnosis: DataFrame) -> DataFrame:
+    """Alerts for vehicles with five or more drifting cells, which have no
+    alerts for single cells."""
+    return alert_rows(
+        diagnosis.where("kind = 'pack'"), warn_level=F.lit("high"), abnormal_units=F.lit("PACK"), warn_kind=F.lit(18),
+        start_time=F.col("startDate"), end_time=F.col("endDate"), mileage=F.round("endMileage", 1),
+        suggestion=F.lit("Repair the battery now."), fault_details=F.lit("The whole pack is poorly balanced."),
+    )

@@ -5,7 +5,7 @@ A *frame* is one telemetry record of one vehicle, sent about every 10 s.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packwatch.functions import arrays as A
@@ -57,6 +57,18 @@ def day_frames(vehicle_frames: DataFrame, days=None) -> DataFrame:
     return out.where(F.date_format("ts", "yyyyMMdd") == F.col("pt"))
 
 
+def own_partition() -> Column:
+    """The ``pt`` under which a stored frame belongs: the day of its sending
+    time, or where it lies if that is unreadable."""
+    return F.coalesce(F.date_format(parse_wall_clock(F.col("sending_time")), "yyyyMMdd"), F.col("pt"))
+
+
+def fill_numeric_nulls(frames: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Replace NULL and NaN by 0 in the numeric ``columns`` (all by default).
+    Text, times and arrays with their elements stay as they are."""
+    return frames.fillna(0, columns)
+
+
 def fleet_frames(frames: DataFrame, car_types: list[str], models: list[str]) -> DataFrame:
     """Frames whose car type and model are both listed, compared exactly."""
     return frames.where(F.col("car_type").isin(car_types) & F.col("model").isin(models))

@@ -174,3 +174,23 @@ def wide_cells(daily: DataFrame, n_cells: int, prefix: str = "U") -> DataFrame:
     """``delta_r`` spread over columns ``U1..Un`` (NULL beyond a row's array)."""
     keep = [c for c in daily.columns if c != "delta_r"]
     return daily.select(*keep, *[F.get(F.col("delta_r"), i).alias(f"{prefix}{i + 1}") for i in range(n_cells)])
+
+
+def worn_cells(daily: DataFrame, soc_history: DataFrame, limit: float = 5.0) -> DataFrame:
+    """Mean resistance deviation of every cell beside its largest SOC deviation,
+    to tell worn cells from cells that are only out of balance.
+
+    Cells are numbered through the pack: those of a subsystem follow the longest
+    ``delta_r`` that the vehicle has for each one before it.
+    """
+    sizes = daily.groupBy("vin", "subsystem").agg(F.max(F.size("delta_r")).alias("n"))
+    before = Window.partitionBy("vin").orderBy("subsystem").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("vin", "subsystem", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    values = daily.select("vin", "subsystem", F.posexplode("delta_r").alias("pos", "r")).where("r IS NOT NULL")
+    means = values.groupBy("vin", "subsystem", "pos").agg(F.count("*").alias("days"), F.avg("r").alias("delta_r"))
+    cells = means.join(sizes, ["vin", "subsystem"]).withColumn("cell", (F.col("before") + F.col("pos") + 1).cast("int"))
+    worst = Window.partitionBy("vin").orderBy(F.desc(F.round("delta_r", 6)))
+    cells = cells.select("vin", "cell", "days", "delta_r", F.rank().over(worst).alias("resistance_rank"))
+    drift = soc_history.select("vin", F.posexplode("delta_soc").alias("pos", "soc")).groupBy("vin", "pos").agg(F.max("soc").alias("soc_drift"))
+    drift = drift.select("vin", (F.col("pos") + 1).alias("cell"), "soc_drift")
+    return cells.join(drift, ["vin", "cell"], "left").withColumn("drifting", F.col("soc_drift") > limit)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packwatch.functions.curves import curve_table
+from packwatch.operators import backtest as Bt
 from packwatch.operators import charging as Ch
 from packwatch.operators import current as Cu
 from packwatch.operators import diagnosis as Dg
@@ -31,7 +32,9 @@ from packwatch.operators import temp_trend as Tt
 from packwatch.operators import temperature as Te
 from packwatch.sources import raw as Raw
 from packwatch.sources import sinks
+from packwatch.sources.schemas import TEMP_HISTORY
 from packwatch.sources.tables import latest_snapshot, read_table
+from packwatch.sources.versioned import VersionedTable
 
 AS_OF = "2026-04-01"
 
@@ -127,8 +130,10 @@ def temp_history_merge(spark: SparkSession, root: str) -> DataFrame:
     """Fresh temperature features merged into the history, day by day."""
     from packwatch.plans import jobs
 
-    path = sinks.run_folder(spark, "temp_history_merge")
-    return jobs.merge_temp_history(spark, read_table(spark, root, "temp_history"), _temp_daily(spark, root), path)
+    table = VersionedTable(spark, sinks.run_folder(spark, "temp_history_merge"), TEMP_HISTORY)
+    table.overwrite(read_table(spark, root, "temp_history"))
+    jobs.merge_temp_history(_temp_daily(spark, root), table)
+    return table.read()
 
 
 def _soc_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +159,7 @@ def pack_voltage_alerts(spark: SparkSession, root: str) -> DataFrame:
     from packwatch.plans import jobs
 
     path = sinks.run_folder(spark, "pack_voltage_alerts")
-    jobs.append_alerts(_pack_alerts(spark, root), path)
+    jobs.append_alerts(_pack_alerts(spark, root), path, AS_OF)
     return jobs.read_alerts(spark, path).select(*PACK_ALERT_COLUMNS)
 
 
@@ -192,6 +197,16 @@ def charge_sessions(spark: SparkSession, root: str) -> DataFrame:
     return Ch.charge_sessions(_distinct_frames(spark, root))
 
 
+def battery_capacity_fade(spark: SparkSession, root: str) -> DataFrame:
+    """Each vehicle's capacity by month, as measured while charging."""
+    return Ch.capacity_fade(charge_sessions(spark, root), pack_spec_parse(spark, root))
+
+
+def fill_numeric_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Frames with 0 for every missing number."""
+    return Fr.fill_numeric_nulls(day_frames(spark, root))
+
+
 def coulomb_shifted_soc(spark: SparkSession, root: str) -> DataFrame:
     frames = _frames(spark, root)
     seg = So.segment_frames(Fr.soc_clean_frames(frames))
@@ -343,6 +358,11 @@ def soc_forecast_crossing(spark: SparkSession, root: str) -> DataFrame:
     return Ru.soc_forecast_crossing(_smoothed(spark, root), AS_OF)
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Every past day's SOC forecasts beside what happened."""
+    return Bt.forecast_backtest(read_table(spark, root, "soc_history"), AS_OF)
+
+
 def soc_severity(spark: SparkSession, root: str) -> DataFrame:
     series = sinks.materialize(_series(spark, root))
     suspects = _suspects(series)
@@ -445,12 +465,14 @@ def chart_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retain_latest_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """Retention report of the SOC feature history; the expired partitions are
-    deleted from a partitioned copy of the table made by this run."""
+    """Retention report of the SOC feature history, whose expired partitions
+    are taken out of the stored table."""
     from packwatch.plans import jobs
+    from packwatch.sources.schemas import SOC_HISTORY
 
-    path = sinks.run_folder(spark, "soc_history_retained")
-    return jobs.retain_latest_partitions(spark, _soc_history(spark, root), path, 90)
+    table = VersionedTable(spark, sinks.run_folder(spark, "soc_history_retained"), SOC_HISTORY)
+    table.overwrite(_soc_history(spark, root))
+    return jobs.retain_latest_partitions(table, 90)
 
 
 def feature_jsonl_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -535,6 +557,24 @@ def approx_resistance_daily_median(spark: SparkSession, root: str) -> DataFrame:
     return Re.approx_resistance_daily_features(_cell_pairs(spark, root))
 
 
+def worn_cell_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each cell's resistance beside its SOC drift."""
+    daily = sinks.materialize(Re.resistance_daily_features(_cell_pairs(spark, root)))
+    return Re.worn_cells(daily, read_table(spark, root, "soc_history"))
+
+
+def frames_from_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Stored messages as whole-pack frames, filed by day; those that do not
+    parse are kept apart."""
+    from packwatch.plans import jobs
+
+    folder = sinks.run_folder(spark, "frames_from_messages")
+    several, single = (read_table(spark, root, name) for name in ("raw_frames_multi", "raw_frames"))
+    messages = several.union(single.join(several, "rowkey", "left_anti"))
+    frames = jobs.store_messages(messages, latest_vehicle_snapshot(spark, root), folder)
+    return frames.read()
+
+
 # ------------------------------------------------------------ diagnosis, alerts
 
 
@@ -563,7 +603,22 @@ def soc_alerts(spark: SparkSession, root: str) -> DataFrame:
     detail_path = sinks.run_folder(spark, "soc_alert_details")
     jobs.write_day(details, detail_path, AS_OF)
     jobs.write_day(alerts, alert_path, AS_OF)
-    return spark.read.schema(alerts.schema).parquet(f"{alert_path}/pt={AS_OF.replace('-', '')}")
+    return jobs.read_day(spark, alert_path, alerts.schema)
+
+
+def pack_imbalance_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles with five or more drifting cells."""
+    return Dg.pack_imbalance_alerts(soc_diagnosis(spark, root))
+
+
+def nightly_soc_run(spark: SparkSession, root: str) -> DataFrame:
+    """From telemetry over the updated feature history to the night's alerts."""
+    from packwatch.plans import jobs
+
+    folder = sinks.run_folder(spark, "nightly_soc_run")
+    jobs.write_soc_daily(_soc_history(spark, root), f"{folder}/history")
+    info, locations = (read_table(spark, root, name) for name in ("vehicle_info", "vehicle_locations"))
+    return jobs.nightly_soc_run(_soc_daily(spark, root, _merge_days(spark, root)), info, locations, AS_OF, folder)
 
 
 def battery_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -578,8 +633,8 @@ def battery_alerts(spark: SparkSession, root: str) -> DataFrame:
         "voltage": Ma.pack_alert_rows(_pack_alerts(spark, root)),
     }
     path = sinks.run_folder(spark, "battery_alerts")
-    jobs.write_battery_alerts(alerts, path)
-    return sinks.read_partitioned(spark, path, alerts["soc"].schema).select(*Ma.ALERT_COLUMNS, "pt")
+    jobs.write_battery_alerts(alerts, path, dict.fromkeys(("soc", "temperature"), [AS_OF.replace("-", "")]))
+    return jobs.read_battery_alerts(spark, path)
 
 
 def vehicle_health_report(spark: SparkSession, root: str) -> DataFrame:
@@ -613,15 +668,29 @@ def soc_features_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def soc_history_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Fresh daily SOC features of the history's date range upserted into a
-    copy of the stored history, replacing touched (pt, car_type) partitions."""
+    """Fresh daily SOC features of the history's date range upserted into the
+    stored history, replacing touched (pt, car_type) partitions only."""
     from packwatch.plans import jobs
 
-    lo, hi = MERGE_FROM.replace("-", ""), MERGE_TO.replace("-", "")
-    days = [d for d in frame_days(spark, root) if lo <= d <= hi]
-    fresh = _soc_daily(spark, root, days)
     path = sinks.run_folder(spark, "soc_history_merged")
-    return jobs.merge_soc_history(spark, _soc_history(spark, root), fresh, path)
+    jobs.write_soc_daily(_soc_history(spark, root), path)
+    jobs.write_soc_daily(_soc_daily(spark, root, _merge_days(spark, root)), path)
+    return jobs.read_soc_daily(spark, path)
+
+
+def _merge_days(spark: SparkSession, root: str) -> list[str]:
+    lo, hi = MERGE_FROM.replace("-", ""), MERGE_TO.replace("-", "")
+    return [d for d in frame_days(spark, root) if lo <= d <= hi]
+
+
+def refile_late_frames(spark: SparkSession, root: str) -> DataFrame:
+    """The frame table with every frame filed once, under its own day."""
+    from packwatch.plans import jobs
+
+    table = jobs.frame_table(spark, sinks.run_folder(spark, "refile_late_frames"))
+    table.overwrite(read_table(spark, root, "vehicle_frames"))
+    jobs.refile_frames(table)
+    return table.read()
 
 
 # ------------------------------------------------------------------ streaming

@@ -109,6 +109,7 @@ MODEL_RULES = T.StructType(
 TABLES = {
     "vehicle_frames": VEHICLE_FRAMES,
     "raw_frames": RAW_FRAMES,
+    "raw_frames_multi": RAW_FRAMES,
     "soc_history": SOC_HISTORY,
     "temp_history": TEMP_HISTORY,
     "vehicle_info": VEHICLE_INFO,

@@ -74,11 +74,16 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).json(path)
 
 
+def is_own(path: str) -> bool:
+    """Whether this process created the run folder that ``path`` lies in."""
+    return any(path == root or path.startswith(f"{root}/") for root in _OWNED_ROOTS)
+
+
 def drop_partitions(spark: SparkSession, root: str, column: str, values: list[str]) -> None:
     """Delete partition folders ``column=value`` of a table this process
     created (see :func:`run_folder`); any other root is refused."""
     root = root.rstrip("/")
-    if not any(root == r or root.startswith(r + "/") for r in _OWNED_ROOTS):
+    if not is_own(root):
         raise PermissionError(f"not a table created by this run: {root}")
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -16,9 +16,11 @@ def run_stream_decode(spark: SparkSession, messages: DataFrame, decoded_path: st
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = Raw.parse_messages(batch).cache()
-        Raw.decode_frames(parsed).write.mode("overwrite").parquet(batch_folder(decoded_path, batch_id))
-        Raw.quarantined(parsed).write.mode("overwrite").parquet(batch_folder(quarantine_path, batch_id))
-        parsed.unpersist()
+        try:
+            Raw.decode_frames(parsed).write.mode("overwrite").parquet(batch_folder(decoded_path, batch_id))
+            Raw.quarantined(parsed).write.mode("overwrite").parquet(batch_folder(quarantine_path, batch_id))
+        finally:
+            parsed.unpersist()
 
     writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -14,7 +14,7 @@ import pytest
 from packwatch.session import build_session
 
 TABLES = [
-    "vehicle_frames", "raw_frames", "soc_history", "temp_history", "vehicle_info",
+    "vehicle_frames", "raw_frames", "raw_frames_multi", "soc_history", "temp_history", "vehicle_info",
     "vehicle_locations", "ocv_curves", "model_curves", "model_rules",
 ]
 

@@ -40,7 +40,12 @@ def test_merge_is_idempotent(spark, root):
     history = Q._soc_history(spark, root)
     fresh = Q._soc_daily(spark, root, [d for d in Q.frame_days(spark, root) if d >= "20251202"])
     path = sinks.run_folder(spark, "test-merge")
-    once = bag(jobs.merge_soc_history(spark, history, fresh, path))
+    jobs.write_soc_daily(history, path)
+    stored = jobs.soc_table(spark, path).partitions()
+    jobs.write_soc_daily(fresh, path)
+    once, merged = bag(jobs.read_soc_daily(spark, path)), jobs.soc_table(spark, path).partitions()
+    touched = {name for name in merged if merged[name] != stored.get(name)}
+    assert touched and {name[3:11] for name in touched} <= {r.pt for r in fresh.select("pt").distinct().collect()}
     jobs.write_soc_daily(fresh, path)
     assert bag(jobs.read_soc_daily(spark, path)) == once
 
