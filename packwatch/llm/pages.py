@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from html import unescape
 
@@ -125,6 +126,11 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
     page = Suspect(root, True)
     suspects: list[Suspect] = []
     text: list[str] = []
+    opened: Counter[str] = Counter()
+
+    def cut(depth: int) -> None:
+        opened.subtract(tag for tag, _, _ in stack[depth:])
+        del stack[depth:]
 
     def close() -> None:
         if text and (block := " ".join(unescape("".join(text)).split())):
@@ -150,26 +156,27 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
         elif tag not in BLOCKS and tag not in CLUTTER_TAGS or tag in VOID:
             continue
         elif end:
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), 0)
+            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), 0) if opened[tag] else 0
             if depth or tag == "p":
                 close()
-                del stack[depth or len(stack) :]
+                cut(depth or len(stack))
         else:
             close()
             ended, beyond = ENDS.get(tag, ({"p"}, {"table", "button"}))
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if any(opened[name] for name in ended) else ():
                 if stack[depth][0] in ended:
-                    del stack[depth:]
+                    cut(depth)
                     break
                 if stack[depth][0] in beyond:
                     break
             if tag in ENDS and stack[-1][0] == "p":
-                stack.pop()
+                cut(len(stack) - 1)
+            opened[tag] += 1
             values = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if "=" in attributes else {}
             names = {name for value in values.values() for name in names_of(value)}
             _, parent, within = stack[-1]
             label = (tag, values.get("class", ""))
-            if is_clutter(tag, names, any(name in ARTICLES for name, _, _ in stack)):
+            if is_clutter(tag, names, any(opened[name] for name in ARTICLES if name != tag or opened[tag] > 1)):
                 wraps = tag not in CLUTTER_TAGS - {"form"} and not names & COMMENT_NAMES
                 suspects.append(Suspect(parent.child((*label, "suspect")), wraps))
                 within = (*within, suspects[-1])
@@ -195,41 +202,56 @@ def _is_wrapper(suspect: Suspect, page: Suspect) -> bool:
     return suspect.wraps and suspect.prose >= max(LEAST_PROSE, page.prose / 2)
 
 
-def match_trees(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
+def match_trees(one: Node, other: Node) -> list[tuple[Node, Node]]:
     """Simple tree matching: the largest set of node pairs with equal labels
-    that keeps parents and the order of siblings."""
-    left, right = list(one.children.values()), list(other.children.values())
-    best: list[tuple[int, list[tuple[Node, Node]]]] = [(0, [])] * (len(right) + 1)
-    for a in left:
-        row = [best[0]]
-        for j, b in enumerate(right):
-            option = max(best[j + 1], row[j], key=lambda x: x[0])
-            if a.label == b.label:
-                size, pairs = match_trees(a, b)
-                if best[j][0] + size > option[0]:
-                    option = best[j][0] + size, best[j][1] + pairs
-            row.append(option)
-        best = row
-    return best[-1][0] + 1, [(one, other), *best[-1][1]]
+    that keeps parents and the order of siblings.
+
+    Siblings have different labels, so each node has at most one partner, and
+    only the order remains to be settled.  Pairs are visited from the leaves up,
+    without recursion: pages may be nested to any depth.
+    """
+    pairs = [(one, other)]
+    for a, b in pairs:
+        pairs += [(child, b.children[label]) for label, child in a.children.items() if label in b.children]
+    sizes: dict[int, int] = {}
+    chosen: dict[int, list[tuple[Node, Node]]] = {}
+    for a, b in reversed(pairs):
+        place = {label: at for at, label in enumerate(b.children)}
+        common = [(child, b.children[label], place[label]) for label, child in a.children.items() if label in place]
+        # The heaviest run of common children that stands in the same order on both sides.
+        best: list[tuple[int, int]] = []
+        for i, (child, _, at) in enumerate(common):
+            before = max(((best[j][0], j) for j in range(i) if common[j][2] < at), default=(0, -1))
+            best.append((before[0] + sizes[id(child)], before[1]))
+        total, i = max(((size, i) for i, (size, _) in enumerate(best)), default=(0, -1))
+        sizes[id(a)], chosen[id(a)] = total + 1, []
+        while i >= 0:
+            chosen[id(a)].append(common[i][:2])
+            i = best[i][1]
+    matched = [(one, other)]
+    for a, _ in matched:
+        matched += chosen[id(a)]
+    return matched
 
 
 def extract_all(pages: list[str]) -> Iterator[str]:
     """Main texts of pages of one host.
 
-    Every page is aligned with the template made of those before it.  An
-    element whose text is the same on all pages is part of the template, one
-    whose text varies is a slot.  Copies of a page count once.  The article's
-    core is the innermost container with nearly all text of the slots, or with
-    nearly all text if hardly any varies.  Of the core all is kept but constant
-    elements that are no prose; repeated sentences are content.  Headings and
-    prose around the core are kept if they vary.
+    Every page is aligned with the template made of those before it.  A node
+    whose text is the same on all pages is part of the template, one whose text
+    varies is a slot.  Copies of a page count once.  The article's core is the
+    innermost container with nearly all text of the slots, or with nearly all
+    text if hardly any varies.  Of the core all is kept but what belongs to the
+    template: blocks that stand there on every page, and elements that are no
+    prose and never vary.  Headings and prose around the core are kept if they vary.
     """
     template = Node(("", ""), None)
     parsed = []
     seen: set[int] = set()
+    on_pages: Counter[tuple[int, str]] = Counter()
     for html in pages:
         root, blocks = parse(html)
-        places = {id(node): slot for slot, node in match_trees(template, root)[1]}
+        places = {id(node): slot for slot, node in match_trees(template, root)}
         whole: dict[int, tuple[Node, list[str]]] = {}
         found = []
         for node, text in blocks:
@@ -237,50 +259,65 @@ def extract_all(pages: list[str]) -> Iterator[str]:
             whole.setdefault(id(slot), (slot, []))[1].append(text)
             found.append((slot, text))
         content = hash(tuple(text for _, text in blocks))
-        for slot, texts in whole.values() if content not in seen else ():
-            slot.pages += 1
-            slot.size += sum(map(len, texts))
-            slot.texts.add(hash(tuple(texts)))
+        if content not in seen:
+            for slot, texts in whole.values():
+                slot.pages += 1
+                slot.size += sum(map(len, texts))
+                slot.texts.add(hash(tuple(texts)))
+            on_pages.update({(id(slot), text) for slot, text in found})
         seen.add(content)
         parsed.append((found, root))
-    alike = _varying(template) < LEAST_VARYING * _whole(template)
-    core = _article(template, _whole if alike else _varying)
-
-    def is_content(slot: Node) -> bool:
+    varying = _totals(template, lambda node: 0 if _is_constant(node) else node.size)
+    everything = _totals(template, lambda node: node.size)
+    alike = varying[id(template)] < LEAST_VARYING * everything[id(template)]
+    core = _article(template, everything if alike else varying)
+
+    def is_content(slot: Node, text: str) -> bool:
+        if alike:
+            return _within(slot, core) or slot.label[0] in PROSE and not _is_constant(slot)
+        if len(seen) >= LEAST_PAGES and on_pages[id(slot), text] == len(seen):
+            return False
         prose, varies = slot.label[0] in PROSE, not _is_constant(slot)
-        return prose or varies or alike if _within(slot, core) else prose and varies
+        return prose or varies if _within(slot, core) else prose and varies
 
     for found, _ in parsed:
-        yield "\n".join(text for slot, text in found if is_content(slot))
+        yield "\n".join(text for slot, text in found if is_content(slot, text))
 
 
 def _place(node: Node, places: dict[int, Node]) -> Node:
     """The template's node for a page's node, made if none was matched."""
-    if id(node) not in places:
-        places[id(node)] = _place(node.parent, places).child(node.label)
-    return places[id(node)]
+    missing = []
+    while id(node) not in places:
+        missing.append(node)
+        node = node.parent
+    slot = places[id(node)]
+    for node in reversed(missing):
+        slot = places[id(node)] = slot.child(node.label)
+    return slot
 
 
 def _is_constant(slot: Node) -> bool:
     return slot.pages >= LEAST_PAGES and len(slot.texts) == 1
 
 
-def _varying(node: Node) -> int:
-    return (0 if _is_constant(node) else node.size) + sum(map(_varying, node.children.values()))
-
-
-def _whole(node: Node) -> int:
-    return node.size + sum(map(_whole, node.children.values()))
+def _totals(root: Node, size: Callable[[Node], int]) -> dict[int, int]:
+    """The summed ``size`` of every node and all below it."""
+    nodes = [root]
+    for node in nodes:
+        nodes += node.children.values()
+    totals: dict[int, int] = {}
+    for node in reversed(nodes):
+        totals[id(node)] = size(node) + sum(totals[id(child)] for child in node.children.values())
+    return totals
 
 
-def _article(node: Node, size: Callable[[Node], int]) -> Node:
-    """Go down to the container that holds the article by the ``size`` of parts."""
+def _article(node: Node, sizes: dict[int, int]) -> Node:
+    """Go down to the container that holds the article by the ``sizes`` of parts."""
     while True:
-        whole = size(node)
         parts = [child for child in node.children.values() if child.label[0] in CONTAINERS]
         named = [child for child in parts if child.label[0] in ARTICLES]
-        part = max(named or parts, key=size, default=None)
-        if part is None or node.label[0] == "article" or size(part) < MAIN_SHARE * whole and len(named) != 1:
+        part = max(named or parts, key=lambda child: sizes[id(child)], default=None)
+        if part is None or node.label[0] == "article" or sizes[id(part)] < MAIN_SHARE * sizes[id(node)] and len(named) != 1:
             return node
         node = part
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import random
 import zlib
 from collections import defaultdict
 
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from packwatch.llm.fingerprints import chunk_sets, containment, fingerprint, pack_chunks, share_contained
 from packwatch.llm.packing import BestFit, packed_documents
-from packwatch.llm.pages import extract_all, main_text
+from packwatch.llm.pages import Node, extract_all, main_text, match_trees
 from packwatch.llm.tokens import read_ranks, tokenizer, vocabulary_path
 from packwatch.llm.warc import encode_record, read_archives, read_records, sha1_base32, write_archives
 from packwatch.sources import sinks
@@ -128,3 +129,51 @@ def test_main_text_in_wrappers_named_after_clutter():
     for name in ("content has-sidebar", "no-sidebar", "layout-with-nav", "sidebar-layout"):
         for page in ("<div class='{}'><article><p>{}</p></article><div class=sidebar><p>no</p></div></div>", "<div class='{}'><p>{}</p><div class=sidebar><p>no</p></div></div>"):
             assert list(extract_all([page.format(name, text)])) == [text]
+
+
+def test_the_other_pages_of_a_host_show_what_is_template():
+    """Made-up pages without telling names or tags."""
+    page = "<div><h2>T{0}</h2><p>{1}</p><p>Write to us for more of this</p><p>{2}</p></div>"
+    texts = [(invented(s, 40), invented(s + 50, 40)) for s in range(5)]
+    pages = [page.format(i, *text) for i, text in enumerate(texts)]
+    assert list(extract_all(pages)) == [f"T{i}\n{a}\n{b}" for i, (a, b) in enumerate(texts)]
+    assert list(extract_all(pages[:1])) == [f"T0\n{texts[0][0]}\nWrite to us for more of this\n{texts[0][1]}"]
+
+
+def test_deeply_nested_pages():
+    """Made-up pages."""
+    deep = lambda text: "<div>" * 10_000 + f"<p>{text}</p>" + "</div>" * 10_000
+    assert list(extract_all([deep("One"), deep("Two"), "<p>Three"])) == ["One", "Two", "Three"]
+
+
+def slow_match(one, other):
+    """Size of the largest matching of two trees, by trying every alignment of siblings."""
+    if one.label != other.label:
+        return 0
+
+    def align(left, right):
+        if not left or not right:
+            return 0
+        size = slow_match(left[0], right[0])
+        return max(align(left[1:], right), align(left, right[1:]), size and size + align(left[1:], right[1:]))
+
+    return 1 + align(list(one.children.values()), list(other.children.values()))
+
+
+def test_tree_matching_equals_a_slow_matcher():
+    draw = random.Random(2)
+
+    def tree(depth):
+        node = Node(("", ""), None)
+        nodes = [(node, depth)]
+        for parent, left in nodes:
+            for name in draw.sample("abcde", draw.randint(0, 4) if left else 0):
+                nodes.append((parent.child((name,)), left - 1))
+        return node
+
+    for _ in range(60):
+        one, other = tree(3), tree(3)
+        pairs = match_trees(one, other)
+        assert len(pairs) == slow_match(one, other)
+        partner = {id(a): b for a, b in pairs}
+        assert all(a.label == b.label and (a.parent is None or partner[id(a.parent)] is b.parent) for a, b in pairs)
