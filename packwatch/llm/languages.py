@@ -57,7 +57,7 @@ class LanguageModel(NamedTuple):
     def nearest(self, text: str) -> tuple[str | None, float]:
         """The nearest language and its cosine; None for a text without letters."""
         buckets, counts, has_letter = ngram_counts(text)
-        if not has_letter:
+        if not has_letter or not self.languages:
             return None, 0.0
         vector = (1 + np.log(counts)) * self.weights[buckets]
         length = np.sqrt(vector @ vector)
@@ -74,7 +74,8 @@ def train(
     About ``texts_per_language`` rows of each language are taken, evenly over
     the whole table, and the n-grams of each language's sample
     are clustered in one task.  The driver gets ``centroids`` vectors for each
-    language, whatever the size of ``docs``.
+    language, whatever the size of ``docs``.  Without any text to learn from the
+    model knows no language, and every text is ``und``.
     """
     known = docs.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     shares = known.groupBy("lang").agg(F.least(F.lit(1.0), texts_per_language / F.count("*")).alias("share"))
@@ -85,7 +86,7 @@ def train(
         lambda table: _cluster(table, centroids), "lang string, documents array<int>, n long, centroid array<float>"
     ).collect()
     if not rows:
-        raise ValueError("no text with a known language to learn from")
+        return LanguageModel([], np.zeros(BUCKETS, np.float32), np.zeros((BUCKETS, 0), np.float32))
     rows.sort(key=lambda r: (r.lang, -sum(r.centroid)))
     seen = {r.lang: (np.array(r.documents), r.n) for r in rows}
     total = sum(n for _, n in seen.values())
@@ -105,7 +106,7 @@ def _cluster(table: pa.Table, k: int) -> pa.Table:
     lengths = np.linalg.norm(vectors, axis=1)
     vectors = vectors[lengths > 0] / lengths[lengths > 0, None]
     centers = vectors[np.linspace(0, len(vectors) - 1, min(k, len(vectors))).astype(int)]
-    for _ in range(ROUNDS):
+    for _ in range(ROUNDS if len(centers) else 0):
         nearest = np.argmax(vectors @ centers.T, axis=1)
         sums = np.array([vectors[nearest == c].sum(axis=0) for c in np.unique(nearest)])
         centers = sums / np.linalg.norm(sums, axis=1, keepdims=True)

@@ -102,7 +102,7 @@ def remove_repeats(docs: DataFrame, least_words: int = SPAN_WORDS) -> DataFrame:
     A sentence goes if it lies in a span of consecutive sentences with
     ``least_words`` words or more that an earlier document, or an earlier part
     of this one, has as well.  The first occurrence always stays, and so does
-    every other character of a text.  Rows are never dropped: a later copy of
+    every other character of a text but white space at the end of a cut one.  Rows are never dropped: a later copy of
     a whole document keeps an empty text.  Rows that share ``doc_id`` and
     text count as one document; those without one, and NULL texts, stay as they are.
     """

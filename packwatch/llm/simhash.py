@@ -21,6 +21,8 @@ BITS = 64
 #: Points from which the distance of every fingerprint is taken: multiples of the golden ratio.
 VANTAGE_POINTS = [0x9E3779B97F4A7C15 * k % (1 << BITS) for k in range(1, 7)]
 LEAF = 48
+#: Up to so many fingerprints the fewest blocks do; each further one serves some fifty times as many.
+FOR_FEWEST_BLOCKS = 10_000_000
 HASHES_AT_ONCE = 1 << 16
 
 
@@ -66,8 +68,8 @@ def near_links(prints: DataFrame, max_bits: int = 3, blocks: int | None = None)
     to several vantage points name a leaf shard.  By the triangle inequality a
     pair at distance zero has equal distances to all of them, so the boundaries
     overlap by nothing.  Within a shard a vantage-point tree over all bits
-    finds the exact pairs.  More blocks give more but smaller shards: 4 suit up
-    to some hundred million fingerprints, 6 many billions.
+    finds the exact pairs.  More blocks give more but smaller shards and the
+    same links.
     """
     blocks = blocks or max_bits + 1
     edges = [BITS * i // blocks for i in range(blocks + 1)]
@@ -101,7 +103,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     """
     prints = materialize(fingerprints(docs, shingle), "fingerprints")
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
-    linked = connected_components(near_links(nodes.where("node IS NOT NULL"), max_bits))
+    blocks, served, n = max_bits + 1, FOR_FEWEST_BLOCKS, nodes.count()
+    while served < n:
+        blocks, served = blocks + 1, 50 * served
+    linked = connected_components(near_links(nodes.where("node IS NOT NULL"), max_bits, blocks))
     found = nodes.join(linked, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(found, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"

@@ -8,6 +8,7 @@ import re
 import pytest
 import xxhash
 
+from packwatch.llm import simhash
 from packwatch.llm.decontamination import find_contamination
 from packwatch.llm.sentences import remove_repeats, sentences_of
 from packwatch.llm.simhash import near_duplicates
@@ -32,7 +33,9 @@ def slow_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("for_fewest_blocks", [10_000_000, 1])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, for_fewest_blocks):
+    monkeypatch.setattr(simhash, "FOR_FEWEST_BLOCKS", for_fewest_blocks)
     base = invented(1, 400)
     near = [" ".join(w if i != k else "changed" for i, w in enumerate(base.split())) for k in range(0, 300, 3)]
     texts = [invented(s) for s in range(2, 40)] + [base, *near, base, None, "", "  \n", "One", "one", "É a b", "é a b"]

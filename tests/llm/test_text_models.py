@@ -33,10 +33,18 @@ def test_language_of_odd_texts(spark, docs):
     assert rows[4][:2] == ("en", "en")
 
 
-def test_quality_keeps_good_text_and_rejects_junk(spark, docs):
-    judged = quality.judge(docs, trusted_documents(spark, data_root())).join(
-        spark.read.parquet(os.path.join(data_root(), "labels.parquet")), "doc_id"
-    )
+def test_languages_without_texts_to_learn_from(spark):
+    kinds = "text string, lang string"
+    for rows in ([], [("Some text.", None)], [("12 !", "xx")]):
+        docs = spark.createDataFrame(rows, kinds)
+        found = languages.identify(docs, languages.train(docs)).collect()
+        assert [(r.nearest_language, r.similarity) for r in found] == [("und", 0.0)] * len(rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_quality_keeps_good_text_and_rejects_junk(spark, scale):
+    docs, labels = (spark.read.parquet(os.path.join(data_root(scale), f"{name}.parquet")) for name in ("documents", "labels"))
+    judged = quality.judge(docs, trusted_documents(spark, data_root(scale))).join(labels, "doc_id")
     kept = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
     assert kept[1] > 0.99 and kept[0] < 0.05
 
