@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from packwatch.operators import frames as Fr
-from packwatch.streaming.sources import batch_folder, read_batches
+from packwatch.sources import sinks
+from packwatch.sources.versioned import VersionedTable
 
 GROUP = ["pt", "vin", "insulation", "current_a", "mv_key", "motor_v", "mileage_km"]
 
@@ -32,18 +33,30 @@ def partial_groups(frames: DataFrame) -> DataFrame:
     return rest.groupBy(*GROUP).agg(F.min("rowkey").alias("rowkey"), F.count(F.lit(1)).alias("frames"))
 
 
+def groups_table(spark: SparkSession, out_path: str) -> VersionedTable:
+    return VersionedTable(spark, out_path, PARTIALS)
+
+
 def run_stream_dedup(spark: SparkSession, frames: DataFrame, out_path: str, checkpoint: str,
                      available_now: bool = True):
     """Start the dedup stream and return its query.
 
-    Each micro-batch is reduced to one row per stale group and written under
-    ``out_path`` by batch id.  The stream itself holds no state, so nothing is
-    ever too late: minimum and count combine whatever the order of arrival.
+    The table at ``out_path`` holds one row per stale group.  Each micro-batch is
+    reduced to its groups, which are merged into the days that they belong to;
+    other days are neither read nor written.  Minimum and count combine whatever
+    the order of arrival, so no frame is too late.  A micro-batch that is
+    delivered again after a stop was committed under its id and changes nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = partial_groups(batch).select(*PARTIALS.fieldNames())
-        rows.write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
+        table, run = groups_table(spark, out_path), f"{checkpoint} {batch_id}"
+        if table.has_run(run):
+            return
+        fresh = sinks.materialize(partial_groups(batch).select(*PARTIALS.fieldNames()), "stale-groups")
+        days = [row.pt for row in fresh.select("pt").distinct().collect()]
+        known = table.read().where(F.col("pt").isin(days))
+        merged = known.union(fresh).groupBy(*GROUP).agg(F.min("rowkey").alias("rowkey"), F.sum("frames").alias("frames"))
+        table.overwrite(merged, run=run)
 
     writer = frames.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -53,8 +66,7 @@ def run_stream_dedup(spark: SparkSession, frames: DataFrame, out_path: str, chec
 def current_survivors(spark: SparkSession, out_path: str, days: list[str] | None = None) -> DataFrame:
     """One row per stale group over all micro-batches so far, of all ``days``
     (``yyyyMMdd``) or of those listed."""
-    partials = read_batches(spark, out_path, PARTIALS)
+    groups = groups_table(spark, out_path).read()
     if days is not None:
-        partials = partials.where(F.col("pt").isin(days))
-    groups = partials.groupBy(*GROUP).agg(F.min("rowkey").alias("rowkey"), F.sum("frames").alias("frames"))
+        groups = groups.where(F.col("pt").isin(days))
     return groups.select("vin", "pt", "rowkey", "frames")
