@@ -13,6 +13,7 @@ from packwatch.operators.fleet import weak_cell_positions
 from packwatch.operators.screening import soc_candidate_screen, soc_screen_replay
 from packwatch.plans import jobs, queries
 from packwatch.sources import sinks
+from packwatch.sources.versioned import VersionedTable
 from packwatch.sources.schemas import VEHICLE_INFO, VEHICLE_LOCATIONS
 from tests.conftest import data_root
 from tests.test_operators import history_df
@@ -80,10 +81,11 @@ def test_alert_table_holds_every_source_once(spark):
 
 def test_alert_reruns_replace_their_own_source(spark):
     path = sinks.run_folder(spark, "test-alerts")
-    rows = spark.createDataFrame([("A", "20260401"), ("B", "20260401")], "vin string, pt string")
+    rows = spark.createDataFrame([{"vin": vin, "pt": "20260401"} for vin in "AB"], jobs.BATTERY_ALERTS).drop("source")
     jobs.write_battery_alerts({"soc": rows, "voltage": rows}, path)
     jobs.write_battery_alerts({"soc": rows.where("vin = 'A'")}, path)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).select("source", "vin").collect()) == [("soc", "A"), ("voltage", "A"), ("voltage", "B")]
+    stored = VersionedTable(spark, path, jobs.BATTERY_ALERTS, ("pt", "source")).read()
+    assert sorted(tuple(r) for r in stored.select("source", "vin").collect()) == [("soc", "A"), ("voltage", "A"), ("voltage", "B")]
 
 
 def test_charging_over_midnight(spark):
