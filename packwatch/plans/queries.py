@@ -709,14 +709,23 @@ def _canonical_schema(spark: SparkSession):
     return Fr.day_frames(spark.createDataFrame([], VEHICLE_FRAMES)).schema
 
 
+def _settled_days(spark: SparkSession, root: str, name: str, decide, schema, columns=None) -> DataFrame:
+    """Stream all stored frames and return what ``decide`` gives for each day."""
+    from packwatch.streaming.settled import SettledDayStream
+
+    stream = SettledDayStream(spark, sinks.run_folder(spark, name), schema, decide, columns=columns)
+    stream.end_input()
+    stream.start(_frame_stream(spark, root)).awaitTermination()
+    return stream.results()
+
+
 def streaming_frame_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Stale-frame deduplication run as a stream over the stored frames."""
-    from packwatch.streaming import dedup as Sd
+    """Stale-frame deduplication run as a stream over the stored frames, with
+    state for days that can still get frames only."""
+    from packwatch.streaming.dedup import SURVIVORS
 
-    work = sinks.run_folder(spark, "streaming_frame_dedup")
-    q = Sd.run_stream_dedup(spark, _frame_stream(spark, root), f"{work}/out", f"{work}/checkpoint")
-    q.awaitTermination()
-    return Sd.current_survivors(spark, f"{work}/out")
+    decide = lambda survivors: survivors.select(*SURVIVORS.fieldNames())
+    return _settled_days(spark, root, "streaming_frame_dedup", decide, SURVIVORS, columns=["rowkey"])
 
 
 def _decided_days(spark: SparkSession, root: str, name: str, decide, schema) -> DataFrame:
@@ -743,11 +752,12 @@ def decide_pack_alerts(frames: DataFrame) -> DataFrame:
 
 
 def streaming_rest_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Rest segments per vehicle-day, decided once a day is closed and again
-    when more of its frames arrive."""
+    """Rest segments from the stream, emitted once no frame of their
+    vehicle-day can still join them."""
     from packwatch.plans import jobs
 
-    return _decided_days(spark, root, "streaming_rest_segments", decide_rest_segments, jobs.SEGMENTS).drop("pt")
+    decide = lambda survivors: decide_rest_segments(survivors.drop("frames"))
+    return _settled_days(spark, root, "streaming_rest_segments", decide, jobs.SEGMENTS).drop("pt")
 
 
 def streaming_pack_voltage_alerts(spark: SparkSession, root: str) -> DataFrame:

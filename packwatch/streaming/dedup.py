@@ -26,6 +26,8 @@ PARTIALS = T.StructType(
     ]
 )
 
+SURVIVORS = T.StructType([PARTIALS[name] for name in ("vin", "pt", "rowkey", "frames")])
+
 
 def partial_groups(frames: DataFrame) -> DataFrame:
     """Stale groups of one micro-batch: smallest row key and number of frames."""

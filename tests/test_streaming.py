@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from packwatch.operators import frames as Fr
@@ -13,6 +14,7 @@ from packwatch.sources.schemas import VEHICLE_FRAMES
 from packwatch.sources.tables import read_table
 from packwatch.streaming import dedup as Sd
 from packwatch.streaming.days import DayClosingStream
+from packwatch.streaming.settled import SettledDayStream
 from packwatch.streaming.sources import stream_table
 from tests.compare import rows_of_spark
 from tests.conftest import data_root
@@ -84,3 +86,61 @@ def test_a_day_that_loses_its_rows_is_replaced(spark):
         stream.finish()
         counts.append(stream.results(spark.createDataFrame([], schema).schema).count())
     assert counts == [1, 0]
+
+
+def test_settled_days_are_given_once_though_frames_are_late_and_the_stream_stops(spark):
+    """Half of the frames arrive a day late, together with those of the next
+    day.  The second run stops after it has stored its results."""
+    root = data_root("sf0.001")
+    folder = sinks.run_folder(spark, "test-settled-days")
+    frames = read_table(spark, root, "vehicle_frames")
+    arrival = F.date_format(F.date_add(F.to_date("pt", "yyyyMMdd"), F.pmod(F.xxhash64("rowkey"), F.lit(2)).cast("int")), "yyyyMMdd")
+    cuts = ["20000101", "20240620", "20240714", "20241202", "99990101"]
+    expected = Q.stale_frame_dedup(spark, root)
+
+    def stream():
+        decide = lambda survivors: survivors.select(*Sd.SURVIVORS.fieldNames())
+        return SettledDayStream(spark, f"{folder}/work", Sd.SURVIVORS, decide, columns=["rowkey"])
+
+    def run(stream):
+        query = stream.start(frame_stream(spark, f"{folder}/in"))
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    for number, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        frames.where((arrival >= start) & (arrival < end)).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        if number == 1:
+            stopping = stream()
+            store = stopping._on_batch
+
+            def store_and_stop(survivors, batch_id):
+                store(survivors, batch_id)
+                raise RuntimeError("stopped")
+
+            stopping._on_batch = store_and_stop
+            with pytest.raises(StreamingQueryException):
+                run(stopping)
+        in_state = run(stream())
+        settled = stream().results()
+        days = [row.pt for row in settled.select("pt").distinct().collect()]
+        assert bag(settled) == bag(expected.where(F.col("pt").isin(days)))
+        assert in_state + settled.count() <= expected.count()
+    assert 0 < in_state < 50
+    stream().end_input()
+    run(stream())
+    assert bag(stream().results()) == bag(expected)
+
+
+def test_frames_of_a_settled_day_are_dropped(spark):
+    """The same made-up delivery comes again after all days have settled."""
+    folder = sinks.run_folder(spark, "test-settled-late")
+    frames = read_table(spark, data_root("sf0.001"), "vehicle_frames")
+    counts = []
+    for _ in range(2):
+        frames.write.mode("append").parquet(f"{folder}/in")
+        decide = lambda survivors: survivors.select(*Sd.SURVIVORS.fieldNames())
+        stream = SettledDayStream(spark, f"{folder}/work", Sd.SURVIVORS, decide, columns=["rowkey"])
+        stream.end_input()
+        stream.start(frame_stream(spark, f"{folder}/in")).awaitTermination()
+        counts.append(stream.results().agg(F.count("*"), F.sum("frames")).first())
+    assert counts[0] == counts[1] and counts[0][0] > 0
