@@ -28,11 +28,12 @@ def soc_diagnosis(candidates: DataFrame, vehicle_info: DataFrame, as_of: str) ->
     healthy row): history summary, onset, the five rules, severity, forecast
     and the warning flag, with the vehicle's newest snapshot attributes."""
     series = Se.soc_cell_series(candidates)
-    suspects = Se.suspect_cells(series, as_of)
-    # Every rule reads the suspect series; materialise it (and the compressed
-    # axis) once in the shared checkpoint folder instead of recomputing the screen.
-    sus = sinks.materialize(Se.suspect_series(series, suspects))
-    compressed = sinks.materialize(Se.compressed_day_axis(Se.gap_context(Se.daily_points(sus))))
+    # Every rule reads the suspects and their series.  They are stored once, with
+    # the compressed axis, in buckets by cell: the rules and the joins of their
+    # results then shuffle none of them again.
+    suspects = sinks.materialize(Se.suspect_cells(series, as_of), by=CELL_KEYS)
+    sus = sinks.materialize(Se.suspect_series(series, suspects), by=CELL_KEYS)
+    compressed = sinks.materialize(Se.compressed_day_axis(Se.gap_context(Se.daily_points(sus))), by=CELL_KEYS)
     onset = On.degradation_onset(compressed)
     summary = Se.cell_history_summary(sus, as_of)
     severity = Ru.soc_severity(

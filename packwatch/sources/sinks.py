@@ -7,6 +7,7 @@ folder (``spark.checkpoint.dir``), never to machine-local scratch space.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,20 +99,37 @@ def with_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as Parquet under a fresh run folder and read it back.
 
     This cuts the lineage like a reliable checkpoint, but computes the plan a
     single time, and the files live in the cluster's shared checkpoint folder,
     so a lost executor costs a re-read instead of a recomputation.  Shuffle
     files of the plan are of no use after that and are removed at once.
+
+    With ``by`` the rows are stored in buckets of these columns, so that Spark
+    groups and joins by them without another shuffle.
     """
     spark = df.sparkSession
     path = run_folder(spark, f"stage-{name}")
     before = spark.conf.get(FREE_SHUFFLES, "false")
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
+        if by:
+            return _in_buckets(df, path, by)
         df.write.mode("overwrite").parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _in_buckets(df: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    """Buckets are known to Spark's catalog only.  The table's entry there goes
+    once it has been looked up; the files at ``path`` stay."""
+    spark, table = df.sparkSession, f"stage_{uuid.uuid4().hex}"
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(n, *by).write.bucketBy(n, *by).option("path", path).format("parquet").saveAsTable(table)
+    stored = spark.table(table).select("*")
+    stored.schema  # looks the table up
+    spark.sql(f"DROP TABLE {table}")
+    return stored

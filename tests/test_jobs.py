@@ -102,3 +102,20 @@ def test_messages_keep_all_but_the_odd_field(spark):
     assert all(rows[str(i), 1].n_cells == 2 and rows[str(i), 1].cell_mv == [3700, 3701] for i in range(5))
     assert rows["4", 2].cell_mv == [3702] and rows["4", 2].n_probes == 1
     assert sorted(r.rowkey for r in spark.read.parquet(f"{path}/quarantine").collect()) == ["5", "6", "7"]
+
+
+def test_stages_in_buckets_are_grouped_and_joined_without_a_shuffle(spark):
+    rows = spark.range(100).selectExpr("id % 7 AS vin", "IF(id % 5 = 0, NULL, id % 5) AS cell", "id AS n")
+    before = spark.catalog.listTables()
+    stored = sinks.materialize(rows, by=["vin", "cell"])
+    totals = stored.groupBy("vin", "cell").sum("n")
+    joined = stored.join(totals.hint("merge"), ["vin", "cell"])
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, rows.collect()))
+    assert joined.count() == 80 and spark.catalog.listTables() == before
+    assert sinks.materialize(rows.where("n < 0"), by=["vin", "cell"]).count() == 0
+
+
+def test_diagnosis_shuffles_its_stages_by_cell_once(spark, root):
+    plan = Q.soc_diagnosis(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(vin") < 10
