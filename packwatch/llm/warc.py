@@ -19,6 +19,8 @@ from packwatch.llm.batches import SLICE_BYTES, text_slices
 
 READ_BYTES = 1 << 16
 RECORDS_PER_FILE = 2000
+#: Readers get archives as whole files, so each holds about this many bytes at most, or one record.
+ARCHIVE_BYTES = 64 << 20
 FIELD_BYTES = 500
 ID_PREFIX = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -118,7 +120,7 @@ def _length(fields: dict[str, str]) -> int:
     return int(text) if text.isdecimal() else 0
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str | None = None) -> None:
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str | None = None, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as archives in ``path``.
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the
@@ -130,17 +132,25 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
     Spark's text writer puts the files into any store that Spark can write.  It
     ends each row with a separator, for which the last byte of a gzip member
     serves: the highest byte of the content's length, zero below 16 MB.  Larger
-    records are followed by an empty member.
+    records are followed by an empty member.  Each task starts a new file, in the
+    next ``part`` folder, before one exceeds ``archive_bytes``.
     """
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     empty = zlib.compress(b"", wbits=31)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = size = 0
         for rows, texts in text_slices(batches, "html"):
             columns = (rows.column(name).to_pylist() for name in ("page_id", "url", "response"))
             members = [encode_record(page, url, text, first, date) for text, page, url, first in zip(texts, *columns, strict=True)]
             members = [member if member[-1] == 0 else member + empty for member in members]
-            yield pa.record_batch([pa.array([member[:-1] for member in members], pa.binary())], ["member"])
+            parts = []
+            for member in members:
+                if size and size + len(member) > archive_bytes:
+                    part, size = part + 1, 0
+                size += len(member)
+                parts.append(part)
+            yield pa.record_batch([pa.array([member[:-1] for member in members], pa.binary()), pa.array(parts, pa.int32())], ["member", "part"])
 
     pages = pages.select("page_id", "url", "html", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"))
     copies = (
@@ -153,9 +163,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
     (
         pages.join(copies, "digest", "left")
         .select("page_id", "url", "html", F.when(F.col("page_id") != F.col("first_page"), F.col("first_page")).alias("response"))
-        .mapInArrow(run, "member binary")
-        .select(F.col("member").cast("string"))
-        .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+        .mapInArrow(run, "member binary, part int")
+        .select(F.col("member").cast("string"), "part")
+        .write.partitionBy("part").option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
     )
 
 

@@ -40,6 +40,22 @@ def test_archives_round_trip(spark):
     assert bytes(rows["5"].payload).decode() == pages[4][2] and rows["3"].payload_digest == sha1_base32(b"same")
 
 
+def test_archives_are_cut_by_size(spark):
+    """The payloads are random on purpose, so that they don't compress."""
+    pages = [(i, "http://a/", "".join(random.Random(i).choices("0123456789abcdef", k=20_000))) for i in range(40)]
+    path = f"{sinks.run_folder(spark, 'test-archive-size')}/warc"
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path, archive_bytes=50_000)
+    assert max(r.length for r in spark.read.format("binaryFile").load(path).select("length").collect()) <= 50_000
+    found = {r.record_id: bytes(r.payload).decode() for r in read_archives(spark, path).collect()}
+    assert found == {f"urn:page:{i}": html for i, _, html in pages}
+
+
+def test_no_pages_give_no_records(spark):
+    path = f"{sinks.run_folder(spark, 'test-no-archives')}/warc"
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert read_archives(spark, path).count() == 0
+
+
 def test_damaged_archives_are_noticed():
     """The archive is made up and then cut off or altered on purpose."""
     first, second = (encode_record(i, "http://a/", b"text" * 99, None, "2026-01-01T00:00:00Z") for i in (1, 2))
