@@ -53,6 +53,8 @@ UNKNOWN = "unknown"
 WORD = re.compile(r"[^\W_]+")
 #: Words of a template that a paragraph must hold to confirm it.
 CONFIRMED = 0.75
+#: A paragraph that is ordinary text with more than this probability is no notice.
+MOST_UNKNOWN = 0.2
 #: Words of more families than this do not tell which licence is meant.
 TELLING_FAMILIES = 3
 #: Words after the first line of a wrapped notice within which a template must be found.
@@ -74,10 +76,13 @@ class LicenseModel(NamedTuple):
     anchors: frozenset[str]
 
     def classify(self, words: list[str]) -> tuple[str, float, float]:
-        """Family, probability and the share of the best template's words."""
+        """Family, probability and the share of the best template's words.  What may
+        well be ordinary text is unknown, though a family is likelier."""
         found = [self.features[f] for f in set(ngrams(words)) if f in self.features]
         scores = np.exp(_centered((self.weights[found].sum(axis=0) + self.bias) / self.temperature))
         best = int(np.argmax(scores))
+        if scores[-1] > MOST_UNKNOWN * scores.sum():
+            best = len(scores) - 1
         known = set(words)
         similar = max((len(t & known) / len(t) for t in self.templates[best]), default=0.0)
         return self.families[best], float(scores[best] / scores.sum()), similar
@@ -166,7 +171,8 @@ def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, seed: int = 7) -> L
 
     Notices are the templates with words left out or put in.  The unknown class
     is learnt from the paragraphs of about ``sample_texts`` documents, without
-    those that hold a template.  A fifth of the examples is set aside to
+    those that hold a template, and from such paragraphs with the words of a
+    template strewn in, singly or in pairs: they are a notice only in its order.  A fifth of the examples is set aside to
     calibrate the probabilities.
     """
     random = np.random.default_rng(seed)
@@ -185,6 +191,11 @@ def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, seed: int = 7) -> L
                 words = [word for word in words_of(notice) if random.random() > 0.08]
                 extra = others[random.integers(len(others))][:8] if others else []
                 examples.append((family, words + extra if random.random() < 0.5 else extra + words))
+                if others:
+                    own, size = words_of(notice), random.integers(1, 3)
+                    pieces = [own[i : i + size] for i in range(0, len(own), size)]
+                    pieces += [[word] for word in others[random.integers(len(others))][: 3 * len(own)]]
+                    examples.append((len(families) - 1, [word for i in random.permutation(len(pieces)) for word in pieces[i]]))
     rows_of = np.zeros((len(examples), len(features)), np.float32)
     for row, (_, words) in enumerate(examples):
         rows_of[row, [features[f] for f in ngrams(words) if f in features]] = 1

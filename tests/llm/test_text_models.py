@@ -75,6 +75,16 @@ def test_license_notices(spark, docs):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found.collect()) == [(0, 1, "MIT"), (1, 0, "CC-BY-NC"), (1, 1, "CC-BY")]
 
 
+def test_words_of_a_license_in_other_sentences_are_no_notice(spark, docs):
+    """Every text but the last holds all words of a short notice."""
+    texts = ["The album was released in May under a new label, and MIT bought a license for the songs.",
+             "A driver licensed in 2019 may, under clause 4.0 of the by-law, carry a cc of the form.",
+             "The version of events that Apache pilots gave in 2.0 hours was licensed under embargo; no license was shown.",
+             "Released under the MIT License."]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licenses.train(docs))
+    assert [(r.doc_id, r.family) for r in found.collect()] == [(3, "MIT")]
+
+
 def test_wrapped_and_double_license_notices(spark, docs):
     model = licenses.train(docs)
     mit = """Some file.
