@@ -237,10 +237,10 @@ def backfill_soc_features(
     """Build the daily SOC feature table for ``all_days``, resumably.
 
     Days are processed in batches; each batch is one Spark job that reads only
-    its days' partitions and replaces their (pt, car_type) partitions in one commit.  After a batch commits, its days are appended to the
-    ledger beside the table.  A restarted run skips recorded days and redoes
-    any day that was written but not recorded, so the final table equals one
-    uninterrupted run.
+    its days' partitions and replaces their (pt, car_type) partitions in one
+    commit.  After a batch commits, its days are appended to the ledger beside
+    the table.  A restarted run skips recorded days and redoes any day that was
+    written but not recorded, so the final table equals one uninterrupted run.
     Returns the days processed by this call.
     """
     ledger = f"{table_path.rstrip('/')}/_ledger"
