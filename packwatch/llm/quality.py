@@ -207,7 +207,8 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     model; the ``QUANTILE`` of these texts' scores gives the limit of their
     language for each length.  A language without such texts, or a NULL one,
     gets the limit of all together.  Texts that are NULL or blank are rejected;
-    without any such text all others are accepted.
+    those without any character have no limit either.  Without any held-out
+    text all others are accepted.
     """
     names = [name for name in docs.columns if name not in ("perplexity", "limit", "accepted")]
     docs = docs.select(names)
@@ -221,7 +222,7 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     overall = limits.where("lang IS NULL").first()
     middle, spread = (F.lit(overall[name] if overall else float("inf")) for name in ("middle", "spread"))
     own = small_side(limits.where("lang IS NOT NULL").withColumnsRenamed({"lang": "of", "middle": "own_middle", "spread": "own_spread"}))
-    limit = F.exp(F.coalesce("own_middle", middle) + F.coalesce("own_spread", spread) / F.sqrt("letters"))
+    limit = F.exp(F.coalesce("own_middle", middle) + F.coalesce("own_spread", spread) / F.sqrt(F.nullif("letters", F.lit(0))))
     plain = docs.select(F.struct(*names).alias("doc"), F.xxhash64("text").alias("text_id"), "lang", F.length("text").alias("letters"))
     scored = plain.join(scores, "text_id", "left").join(own, F.col("lang") == F.col("of"), "left")
     accepted = F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False))

@@ -67,6 +67,15 @@ def test_quality_without_trusted_text(spark):
     assert {r.doc_id: r.accepted for r in judged.collect()} == {1: True, 2: False, 3: False}
 
 
+def test_quality_of_texts_without_a_character(spark):
+    """The sentences are made up for the test."""
+    rows = [(0, ""), (1, None), (2, " "), *((n, f"The pump in hall {n} was checked.") for n in range(3, 40))]
+    docs = spark.createDataFrame([(*row, "en") for row in rows], "doc_id long, text string, lang string")
+    judged = {r.doc_id: r for r in quality.judge(docs, docs.select("doc_id")).collect()}
+    assert len(judged) == len(rows) and not any(judged[n].accepted for n in range(3))
+    assert judged[0].limit is None and judged[0].perplexity is None and judged[3].limit > 0
+
+
 def test_license_notices(spark, docs):
     model = licenses.train(docs)
     texts = ["Text.\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.\nLicensed under CC BY 4.0.",
