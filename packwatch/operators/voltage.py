@@ -26,15 +26,18 @@ def pack_voltage_alerts(
 
     One aggregate per vehicle-day: "every cell low" is ``array_max <= 2500``
     and "every cell high" is ``array_min >= 4500``, so no per-cell lambda runs.
-    A 50/50 split yields both rows.
+    Both are told before the frames are grouped, which then go without their
+    cells.  A 50/50 split yields both rows.
     """
-    low = F.array_max("cell_mv") <= UNDER_MV
-    high = F.array_min("cell_mv") >= OVER_MV
-    day = clean.groupBy("vin", "pt", "day").agg(
+    flagged = clean.select(
+        "vin", "pt", "day", "rowkey", F.struct("mileage_km", "car_type", "pkg_type", "model").alias("last"),
+        (F.array_max("cell_mv") <= UNDER_MV).alias("low"), (F.array_min("cell_mv") >= OVER_MV).alias("high"),
+    )
+    day = flagged.groupBy("vin", "pt", "day").agg(
         F.count(F.lit(1)).alias("total"),
-        F.max_by(F.struct("mileage_km", "car_type", "pkg_type", "model"), "rowkey").alias("last"),
-        F.count(F.when(low, 1)).alias("n_under"),
-        F.count(F.when(high, 1)).alias("n_over"),
+        F.max_by("last", "rowkey").alias("last"),
+        F.count_if("low").alias("n_under"),
+        F.count_if("high").alias("n_over"),
     )
     faults = F.array(
         F.struct(F.lit("under_voltage").alias("fault"), F.col("n_under").alias("frames")),

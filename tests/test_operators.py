@@ -25,6 +25,7 @@ from packwatch.operators import temp_trend as Tt
 from packwatch.operators import voltage as Vo
 from packwatch.sources import raw as Raw
 from packwatch.sources.schemas import PROBE_COLUMNS, RAW_FRAMES, SOC_HISTORY, TEMP_HISTORY
+from packwatch.sources.tables import read_table
 
 DAY = dt.date(2024, 1, 1)
 
@@ -310,3 +311,12 @@ def test_coulomb_shift_between_segments(spark):
     assert got[0].moved_pct == pytest.approx(0.3)
     assert got[0].carried_soc == pytest.approx(49.7) and got[0].measured_soc == pytest.approx(40.0)
     assert got[1].carried_soc == pytest.approx(59.7) and got[1].error == pytest.approx(0.3)
+
+
+def test_cells_are_held_once_while_frames_are_grouped(spark, root, capsys):
+    """Cell voltages are the widest column of frames that are sorted in memory."""
+    frames = Fr.day_frames(read_table(spark, root, "vehicle_frames"))
+    Fr.stale_survivors(frames.select("rowkey", "pt", *Fr.STALE_KEYS)).explain()
+    Vo.pack_voltage_alerts(Fr.soc_clean_frames(frames)).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(" in line]
+    assert steps and not [line for line in steps if "cell_mv, cell_mv#" in line or "array_max(" in line]
