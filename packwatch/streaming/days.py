@@ -77,7 +77,8 @@ class DayClosingStream:
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         landed = batch_folder(self.landing, batch_id)
-        batch.repartition("pt").write.mode("overwrite").partitionBy("pt").parquet(landed)
+        # Gathered by day; Spark splits what is too large to be sorted in one task.
+        batch.hint("rebalance", F.col("pt")).write.mode("overwrite").partitionBy("pt").parquet(landed)
         stored = self._read(landed, self.schema)
         days = stored.groupBy("pt").agg(F.lit(batch_id).cast("long").alias("batch"), F.max("ts").alias("max_ts"))
         days.coalesce(1).write.mode("overwrite").parquet(batch_folder(self.progress, batch_id))

@@ -144,3 +144,19 @@ def test_frames_of_a_settled_day_are_dropped(spark):
         stream.start(frame_stream(spark, f"{folder}/in")).awaitTermination()
         counts.append(stream.results().agg(F.count("*"), F.sum("frames")).first())
     assert counts[0] == counts[1] and counts[0][0] > 0
+
+
+def test_a_large_day_lands_through_several_tasks(spark):
+    """The frames of one day arrive in several files; a task may get few bytes."""
+    folder = sinks.run_folder(spark, "test-stream-large-day")
+    frames = read_table(spark, data_root("sf0.001"), "vehicle_frames")
+    day = frames.groupBy("pt").count().orderBy(F.desc("count")).first().pt
+    frames.where(F.col("pt") == day).repartition(4).write.parquet(f"{folder}/in")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1k")
+    try:
+        stream = DayClosingStream(spark, f"{folder}/work", Q._canonical_schema(spark), lambda df: df.select("pt"))
+        stream.start(Fr.day_frames(stream_table(spark, f"{folder}/in", VEHICLE_FRAMES))).awaitTermination()
+    finally:
+        spark.conf.unset(size)
+    assert len(spark.read.parquet(stream.landing).inputFiles()) > 1
