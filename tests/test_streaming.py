@@ -160,3 +160,16 @@ def test_a_large_day_lands_through_several_tasks(spark):
     finally:
         spark.conf.unset(size)
     assert len(spark.read.parquet(stream.landing).inputFiles()) > 1
+
+
+def test_state_of_a_stale_group_holds_its_cells_once(spark):
+    """The frames' cells take up most of the state."""
+    folder = sinks.run_folder(spark, "test-state-size")
+    frames = read_table(spark, data_root("sf0.001"), "vehicle_frames")
+    frames.write.parquet(f"{folder}/in")
+    decide = lambda survivors: survivors.select(*Sd.SURVIVORS.fieldNames())
+    stream = SettledDayStream(spark, f"{folder}/work", Sd.SURVIVORS, decide, columns=["rowkey"])
+    query = stream.start(frame_stream(spark, f"{folder}/in"))
+    query.awaitTermination()
+    full = max((p["stateOperators"][0] for p in query.recentProgress if p["stateOperators"]), key=lambda state: state["numRowsTotal"])
+    assert full["customMetrics"]["stateOnCurrentVersionSizeBytes"] < 1000 * full["numRowsTotal"], full
