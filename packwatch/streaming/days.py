@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from packwatch.sources.sinks import write_gathered
 from packwatch.streaming.sources import batch_folder
 
 PROGRESS = T.StructType([
@@ -77,8 +78,7 @@ class DayClosingStream:
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         landed = batch_folder(self.landing, batch_id)
-        # Gathered by day; Spark splits what is too large to be sorted in one task.
-        batch.hint("rebalance", F.col("pt")).write.mode("overwrite").partitionBy("pt").parquet(landed)
+        write_gathered(batch, landed, ["pt"], "overwrite")
         stored = self._read(landed, self.schema)
         days = stored.groupBy("pt").agg(F.lit(batch_id).cast("long").alias("batch"), F.max("ts").alias("max_ts"))
         days.coalesce(1).write.mode("overwrite").parquet(batch_folder(self.progress, batch_id))

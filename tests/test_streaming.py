@@ -162,6 +162,21 @@ def test_a_large_day_lands_through_several_tasks(spark):
     assert len(spark.read.parquet(stream.landing).inputFiles()) > 1
 
 
+def test_a_micro_batch_is_stored_in_one_file_a_day(spark):
+    """The frames arrive together, in several files with frames of most days."""
+    folder = sinks.run_folder(spark, "test-stream-files")
+    read_table(spark, data_root("sf0.001"), "vehicle_frames").repartition(4).write.parquet(f"{folder}/in")
+    frames = Fr.day_frames(stream_table(spark, f"{folder}/in", VEHICLE_FRAMES))
+    decide = lambda survivors: survivors.select(*Sd.SURVIVORS.fieldNames())
+    settled = SettledDayStream(spark, f"{folder}/settled", Sd.SURVIVORS, decide, columns=["rowkey"])
+    settled.end_input()
+    settled.start(frames).awaitTermination()
+    landed = DayClosingStream(spark, f"{folder}/closing", Q._canonical_schema(spark), lambda df: df.select("pt"))
+    landed.start(frames).awaitTermination()
+    for name, stored in {"settled": settled.results(), "landed": spark.read.parquet(landed.landing)}.items():
+        assert len(stored.inputFiles()) == stored.select("pt").distinct().count(), name
+
+
 def test_state_of_a_stale_group_holds_its_cells_once(spark):
     """The frames' cells take up most of the state."""
     folder = sinks.run_folder(spark, "test-state-size")
